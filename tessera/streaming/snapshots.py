@@ -1,0 +1,44 @@
+"""Result tables kept as numbered versions, for idempotent batch upserts.
+
+A ``SnapshotTable`` stores each version of a table in its own folder
+``v=<number>``.  A micro-batch with id ``n`` reads the newest version below
+``n``, merges its rows and writes version ``n``.  Re-running batch ``n``
+after a failure rewrites the same folder from the same inputs, so a restart
+never counts a batch twice.  Readers take the newest complete version (one
+with Spark's ``_SUCCESS`` marker).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tessera.session import list_dirs, path_exists
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}"
+
+    def versions(self) -> list[int]:
+        out = []
+        for name in list_dirs(self.spark, self.root):
+            if name.startswith("v=") and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        found = [v for v in self.versions() if below is None or v < below]
+        return found[-1] if found else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        v = self.latest_version() if version is None else version
+        if v is None:
+            raise FileNotFoundError(f"no complete version under {self.root}")
+        return self.spark.read.parquet(self.path(v))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(version))
