@@ -104,3 +104,23 @@ def local_fs_path(path: str) -> str:
 
 
 os.environ.setdefault("PYARROW_IGNORE_TIMEZONE", "1")
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of a path and the total size and newest change time under it.
+
+    Lets a saved artefact (such as a model) be found again for the same
+    input and not for changed input.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hadoop_path)
+    newest = 0
+    files = fs.listFiles(hadoop_path, True)
+    while files.hasNext():
+        newest = max(newest, files.next().getModificationTime())
+    key = f"{fs.makeQualified(hadoop_path).toString()}|{summary.getLength()}|{newest}"
+    return hashlib.sha1(key.encode()).hexdigest()[:16]
