@@ -42,3 +42,17 @@ class SnapshotTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
+
+    def read_before(self, batch_id: int, schema) -> DataFrame:
+        """The newest complete version older than ``batch_id``, or an empty table."""
+        v = self.latest_version(below=batch_id)
+        if v is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self.path(v))
+
+    def read_latest(self, schema) -> DataFrame:
+        """The newest complete version, or an empty table."""
+        v = self.latest_version()
+        if v is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self.path(v))
