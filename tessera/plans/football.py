@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import ratio_pct
 from tessera.functions.tags import SHOT_SUBEVENTS, has_tag, is_goal, is_shot
+from tessera.operators.pagerank import pagerank
 from tessera.operators.ranking import top_k_per_group
 from tessera.session import fresh_path
 from tessera.sources.tables import read_table
@@ -677,3 +678,23 @@ FROM e WHERE event = 'Pass' AND {_sql_tag('Accurate')} AND eventPlayerId <> 0 AN
 """
 
 SHOT_KINDS = list(SHOT_SUBEVENTS)
+
+
+def player_pass_pagerank(events: DataFrame, damping: float = 0.85, max_dense_nodes: int = 1500) -> DataFrame:
+    """PageRank of each team's players over the team's completed-pass network.
+
+    One graph per (competition, team), weighted by completed passes; ranks
+    of a graph sum to 1.
+    """
+    key_type = "struct<competition: string, team: string>"
+    edges = pass_network_edges(events).select(
+        F.to_json(F.struct("competition", "team")).alias("g"), F.col("passer").alias("src"),
+        F.col("receiver").alias("dst"), F.col("passes").alias("w"))
+    ranks = pagerank(edges, damping=damping, max_dense_nodes=max_dense_nodes)
+    key = F.from_json("g", key_type)
+    return ranks.select(key.competition.alias("competition"), key.team.alias("team"),
+                        F.col("node").alias("playerId"), "pagerank")
+
+
+def player_pass_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return player_pass_pagerank(load_events(spark, data_dir))
