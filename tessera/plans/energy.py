@@ -19,6 +19,8 @@ with small per-day summaries instead of one window over a whole site.
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -453,3 +455,54 @@ SELECT site, to_timestamp((CAST(floor(epoch(timestamp)) AS BIGINT) // 900) * 900
        avg({_SQL_CONSUMPTION}) AS mean_consumption
 FROM {_SQL_MINUTES} m WHERE {_SQL_CONSUMPTION} IS NOT NULL GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------------------
+# Daily load shapes
+
+
+def daily_load_shapes(mins: DataFrame) -> DataFrame:
+    """Days with a consumption mean in all 24 UTC hours, as a 24-value shape.
+
+    The shape is each hourly mean divided by the day's mean of hourly means,
+    so days of different sites and levels compare by form only.  A day's
+    hours are gathered with a bounded ``collect_list`` (24 entries).
+    """
+    rows = mins.select("site", "timestamp", consumption().alias("c")).where(F.col("c").isNotNull())
+    hourly = rows.groupBy("site", utc_date("timestamp").alias("date"), utc_hour("timestamp").alias("hour")).agg(
+        F.avg("c").alias("c"))
+    days = hourly.groupBy("site", "date").agg(
+        F.array_sort(F.collect_list(F.struct("hour", "c"))).alias("hours"), F.avg("c").alias("daily_mean_w"))
+    days = days.where((F.size("hours") == 24) & (F.col("daily_mean_w") > 0))
+    shape = F.transform("hours", lambda h: h["c"] / F.col("daily_mean_w"))
+    return days.select("site", "date", "daily_mean_w", shape.alias("shape"))
+
+
+def fit_load_profiles(shapes: DataFrame, k: int = 4, seed: int = 123):
+    """K-means over the day shapes (one model for all sites)."""
+    data = shapes.withColumn("features", array_to_vector("shape"))
+    n_days = data.count()
+    model = KMeans(k=max(1, min(k, n_days)), seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
+    return model, data
+
+
+def daily_load_profile_clusters(mins: DataFrame, k: int = 4, seed: int = 123) -> DataFrame:
+    """Each complete day of each site with the typical load shape (cluster) it follows.
+
+    Output: site, date, cluster, daily_mean_w and distance, the Euclidean
+    distance of the day's shape to its cluster centre.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    model, data = fit_load_profiles(daily_load_shapes(mins), k, seed)
+    centers = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
+    scored = model.transform(data)
+    center = F.element_at(centers, F.col("cluster") + 1)
+    diffs = F.zip_with(vector_to_array("features"), center, lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v))
+    return scored.select("site", "date", F.col("cluster").cast("int").alias("cluster"), "daily_mean_w",
+                         distance.alias("distance"))
+
+
+def daily_load_profile_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_load_profile_clusters(minutes(load_readings(spark, data_dir)))
