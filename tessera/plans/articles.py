@@ -46,9 +46,15 @@ def latest_revisions(articles: DataFrame) -> DataFrame:
 
 
 def latest_texts(articles: DataFrame) -> DataFrame:
-    """(id, title, ts, text) of each page's latest revision."""
-    return latest_revisions(articles).select(
-        "id", "title", F.col("revision.timestamp").alias("ts"), F.col("revision.text").alias("text"))
+    """(id, title, ts, text) of each page's latest revision.
+
+    Only the revision fields needed are carried through the aggregate, so
+    the scan reads revision.id, revision.timestamp and revision.text and not
+    the rest of the struct.
+    """
+    value = F.struct(F.col("title"), F.col("revision.timestamp").alias("ts"), F.col("revision.text").alias("text"))
+    best = F.max_by(value, revision_order()).alias("best")
+    return articles.groupBy("id").agg(best).select("id", "best.title", "best.ts", "best.text")
 
 
 def page_words(articles: DataFrame, match: str = "substring", keep=("id",)) -> DataFrame:
@@ -254,7 +260,9 @@ def article_tfidf_top_terms(articles: DataFrame, k: int = 5) -> DataFrame:
     tf is the word's share of the page's words, idf is ln(N / df) with N the
     number of pages that have words.  N is one number, computed by a count.
     """
-    counts = word_page_counts(articles)
+    # The counts feed three aggregates and a count; a reliable checkpoint
+    # computes them once and cuts the lineage back to the texts.
+    counts = word_page_counts(articles).checkpoint()
     page_len = counts.groupBy("id").agg(F.sum("count").alias("n_words"))
     doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_pages = page_len.count()

@@ -110,10 +110,13 @@ def consumption() -> Column:
 # Complete rows and weekend features
 
 
-def complete_rows(readings: DataFrame) -> DataFrame:
-    """Stored rows with timestamp and all nine measurements present and not NaN."""
+def complete_rows(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Stored rows with timestamp and all nine measurements present and not NaN.
+
+    ``columns`` narrows the check to the measurements a job needs.
+    """
     ok = F.col("timestamp").isNotNull()
-    for c in MEASUREMENTS:
+    for c in (MEASUREMENTS if columns is None else columns):
         ok = ok & F.col(c).isNotNull() & ~F.isnan(c)
     return readings.where(ok)
 

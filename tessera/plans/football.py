@@ -146,12 +146,15 @@ def goal_events(events: DataFrame) -> DataFrame:
     return distinct_events(events.where(is_goal("tags")))
 
 
-def player_goal_counts(events: DataFrame, players: DataFrame) -> DataFrame:
+def player_goal_counts(events: DataFrame, players: DataFrame, season: str | None = None) -> DataFrame:
     """Goals per (player, team, competition), joined to the player names.
 
     Goals are counted before the join, so only one row per scorer and team
     meets the player table.  Groups without a matching player are dropped.
+    All seasons count unless ``season`` names one.
     """
+    if season is not None:
+        events = events.where(F.col("season") == season)
     goals = (goal_events(events).groupBy("eventPlayerId", "eventTeam", "competition")
              .agg(F.count(F.lit(1)).alias("goals")))
     named = goals.join(players.select("playerId", "firstName", "lastName"),
@@ -173,11 +176,11 @@ FROM g JOIN players p ON p.playerId = g.eventPlayerId
 
 
 def top_scorers_per_league(events: DataFrame, players: DataFrame, k: int = 7,
-                           competitions: list[str] | None = None) -> DataFrame:
+                           competitions: list[str] | None = None, season: str | None = None) -> DataFrame:
     """The ``k`` top scorers of every competition (or of the given ones), in one pass."""
     if competitions is not None:
         events = events.where(F.col("competition").isin(*competitions))
-    counts = player_goal_counts(events, players)
+    counts = player_goal_counts(events, players, season)
     ranked = top_k_per_group(counts, ["competition"],
                              [("goals", True, True), ("playerId", False, True), ("club", False, True)], k)
     return ranked.select("competition", "rank", "playerId", full_name().alias("player"), "club", "goals")
@@ -427,13 +430,17 @@ FROM {_DEDUP} d WHERE eventPlayerId <> 0 GROUP BY ALL HAVING count(DISTINCT even
 
 
 def unmatched_event_players(events: DataFrame, players: DataFrame) -> DataFrame:
-    """Acting player ids with no row in the player table, with their activity."""
-    acts = events.where(F.col("eventPlayerId") != 0).join(
-        players.select(F.col("playerId").alias("eventPlayerId")), "eventPlayerId", "left_anti")
-    acts = distinct_events(acts)
-    return acts.groupBy("eventPlayerId").agg(
+    """Acting player ids with no row in the player table, with their activity.
+
+    Activity is aggregated per player id first, so the anti-join with the
+    player table sees one row per id instead of every event.
+    """
+    acts = distinct_events(events.where(F.col("eventPlayerId") != 0).select(
+        "eventId", "eventPlayerId", "matchId", "competition"))
+    per_player = acts.groupBy("eventPlayerId").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("matchId").alias("matches"),
         F.count_distinct("competition").alias("competitions"))
+    return per_player.join(players.select(F.col("playerId").alias("eventPlayerId")), "eventPlayerId", "left_anti")
 
 
 def unmatched_event_players_job(spark: SparkSession, data_dir: str) -> DataFrame:

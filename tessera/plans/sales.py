@@ -179,13 +179,13 @@ ORDER BY total DESC, publisher ASC NULLS LAST LIMIT 1
 
 
 def top_publisher_yearly_sales(sales: DataFrame, region: str = "jp_sales", years=DEFAULT_YEARS,
-                               console: str = "PS2") -> DataFrame:
+                               console: str = "PS2", zero_fill_console: bool = False) -> DataFrame:
     """Yearly regional, global and one-console totals of the top publisher.
 
     The publisher is :func:`top_japan_publisher`'s; it is kept in the plan as
     a one-row broadcast semi-join rather than collected to the driver, so a
     NULL or missing winner gives an empty result.  ``ps2_total`` is NULL in a
-    year without a row of that console.
+    year without a row of that console, or 0 with ``zero_fill_console``.
     """
     in_range = released_in(sales, years)
     winner = top_japan_publisher(sales, region, years).select("publisher")
@@ -194,8 +194,9 @@ def top_publisher_yearly_sales(sales: DataFrame, region: str = "jp_sales", years
     out = (rows.groupBy(F.year("release_date").alias("year"))
            .agg(F.sum(cents(region)).alias("r"), F.sum(g).alias("g"),
                 F.sum(F.when(F.col("console") == console, g)).alias("c")))
+    console_total = F.coalesce("c", F.lit(0)) if zero_fill_console else F.col("c")
     return (out.select("year", from_cents("r").alias("japan_total"), from_cents("g").alias("global_total"),
-                       from_cents("c").alias("ps2_total"))
+                       from_cents(console_total).alias("ps2_total"))
             .orderBy("year"))
 
 

@@ -52,13 +52,15 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs, from ``spark.checkpoint.dir``.
 
-    When the setting is unset a fresh local folder is created and set, which
-    is only suitable for a single-machine session.
+    When the setting is unset a fresh local folder is created and set, but
+    only for a local-mode session; on a cluster the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage for jobs on a cluster")
         root = tempfile.mkdtemp(prefix="tessera-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
