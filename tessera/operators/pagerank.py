@@ -85,7 +85,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, max_dense_nodes: int = 150
     edges = edges.groupBy("g", "src", "dst").agg(F.sum("w").alias("w"))
     ends = edges.select("g", F.col("src").alias("node")).union(edges.select("g", F.col("dst").alias("node")))
     sizes = ends.distinct().groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    sized = edges.join(sizes, "g")
+    # Edges are built once and kept: the size check, the dense solves and the
+    # iteration all read them.
+    sized = edges.join(sizes, "g").checkpoint()
     small = sized.where(F.col("n") <= max_dense_nodes).drop("n")
     dense = small.groupBy("g").applyInPandas(_solve_dense(damping), OUT_SCHEMA)
     large = sized.where(F.col("n") > max_dense_nodes).drop("n")

@@ -483,7 +483,8 @@ def daily_load_shapes(mins: DataFrame) -> DataFrame:
 
 def fit_load_profiles(shapes: DataFrame, k: int = 4, seed: int = 123):
     """K-means over the day shapes (one model for all sites)."""
-    data = shapes.withColumn("features", array_to_vector("shape"))
+    # k-means passes over the days many times; build the shapes once.
+    data = shapes.withColumn("features", array_to_vector("shape")).checkpoint()
     n_days = data.count()
     model = KMeans(k=max(1, min(k, n_days)), seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
     return model, data

@@ -199,6 +199,36 @@ FROM r WHERE rank <= 7
 """
 
 
+def top_scorers_per_season(events: DataFrame, players: DataFrame, k: int = 7) -> DataFrame:
+    """The ``k`` top scorers of every competition and season.
+
+    Goals are counted per (player, team, competition, season) and ranked
+    within each competition and season like :func:`top_scorers_per_league`.
+    """
+    goals = (goal_events(events).groupBy("eventPlayerId", "eventTeam", "competition", "season")
+             .agg(F.count(F.lit(1)).alias("goals")))
+    named = goals.join(players.select("playerId", "firstName", "lastName"),
+                       goals.eventPlayerId == players.playerId, "inner").withColumnRenamed("eventTeam", "club")
+    ranked = top_k_per_group(named, ["competition", "season"],
+                             [("goals", True, True), ("playerId", False, True), ("club", False, True)], k)
+    return ranked.select("competition", "season", "rank", "playerId", full_name().alias("player"), "club", "goals")
+
+
+def top_scorers_per_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_scorers_per_season(load_events(spark, data_dir), load_players(spark, data_dir))
+
+
+TOP_SCORERS_PER_SEASON_SQL = f"""
+WITH g AS (SELECT eventPlayerId, eventTeam, competition, season, count(*) AS goals
+           FROM {_DEDUP} d WHERE {_SQL_GOAL} GROUP BY ALL),
+n AS (SELECT g.*, p.playerId, p.firstName, p.lastName FROM g JOIN players p ON p.playerId = g.eventPlayerId),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY competition, season ORDER BY goals DESC, playerId, eventTeam)
+                AS INTEGER) AS rank FROM n)
+SELECT competition, season, rank, playerId, firstName || ' ' || lastName AS player, eventTeam AS club, goals
+FROM r WHERE rank <= 7
+"""
+
+
 def credited_team() -> Column:
     """The team a goal counts for: the opponent's for an own goal."""
     own = has_tag("tags", "Own goal")

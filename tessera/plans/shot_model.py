@@ -73,7 +73,8 @@ def fit_shot_model(train: DataFrame, reg_param: float = 0.0) -> PipelineModel:
 
 def expected_goals_model(events: DataFrame, reg_param: float = 0.0) -> DataFrame:
     """Every distinct shot with its features, goal flag, split and ``xg``."""
-    shots = shot_features(events)
+    # The optimiser passes over the training shots many times; build them once.
+    shots = shot_features(events).checkpoint()
     model = fit_shot_model(shots.where(F.col("split") == "train"), reg_param)
     scored = model.transform(shots.withColumn("label", F.col("is_goal").cast("double")))
     return scored.select("eventId", "matchId", "competition", "playerId", "team", "kind", "body_part", "x", "y",

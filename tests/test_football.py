@@ -14,6 +14,7 @@ ORACLES = [
     (FB.match_events_load_job, FB.MATCH_EVENTS_LOAD_SQL),
     (FB.player_goal_counts_job, FB.PLAYER_GOAL_COUNTS_SQL),
     (FB.top_scorers_per_league_job, FB.TOP_SCORERS_PER_LEAGUE_SQL),
+    (FB.top_scorers_per_season_job, FB.TOP_SCORERS_PER_SEASON_SQL),
     (FB.match_scores_job, FB.MATCH_SCORES_SQL),
     (FB.league_standings_job, FB.LEAGUE_STANDINGS_SQL),
     (FB.goalkeeper_goals_faced_job, FB.GOALKEEPER_GOALS_FACED_SQL),
