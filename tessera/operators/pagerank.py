@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import reliable_checkpoint
+
 OUT_SCHEMA = "g string, node long, pagerank double"
 
 
@@ -52,9 +54,9 @@ def _iterate(edges: DataFrame, damping: float, tolerance: float, max_iterations:
     has_out = out.select("g", F.col("src").alias("node"), F.lit(True).alias("has_out"))
     base = nodes.join(sizes, "g").join(has_out, ["g", "node"], "left").select(
         "g", "node", "n", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    base = base.checkpoint()
-    links = links.checkpoint()
-    ranks = base.select("g", "node", (1.0 / F.col("n")).alias("r")).checkpoint()
+    base = reliable_checkpoint(base)
+    links = reliable_checkpoint(links)
+    ranks = reliable_checkpoint(base.select("g", "node", (1.0 / F.col("n")).alias("r")))
     dangling_nodes = base.where(~F.col("has_out")).select("g", "node")
     for i in range(max_iterations):
         flow = links.join(ranks.withColumnRenamed("node", "src"), ["g", "src"]).groupBy(
@@ -65,7 +67,7 @@ def _iterate(edges: DataFrame, damping: float, tolerance: float, max_iterations:
                    F.coalesce("inflow", F.lit(0.0)) + F.coalesce("dangling", F.lit(0.0)) / F.col("n")))
                        .alias("r")))
         # A reliable checkpoint per iteration keeps the plan one step deep.
-        new = new.checkpoint(eager=True)
+        new = reliable_checkpoint(new)
         change = new.join(ranks.withColumnRenamed("r", "old"), ["g", "node"]).agg(
             F.max(F.abs(F.col("r") - F.col("old")))).collect()[0][0]
         ranks = new
@@ -87,7 +89,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, max_dense_nodes: int = 150
     sizes = ends.distinct().groupBy("g").agg(F.count(F.lit(1)).alias("n"))
     # Edges are built once and kept: the size check, the dense solves and the
     # iteration all read them.
-    sized = edges.join(sizes, "g").checkpoint()
+    sized = reliable_checkpoint(edges.join(sizes, "g"))
     small = sized.where(F.col("n") <= max_dense_nodes).drop("n")
     dense = small.groupBy("g").applyInPandas(_solve_dense(damping), OUT_SCHEMA)
     large = sized.where(F.col("n") > max_dense_nodes).drop("n")

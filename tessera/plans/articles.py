@@ -24,7 +24,7 @@ from tessera.functions.calendar import utc_date, utc_year
 from tessera.functions.text import STOP_WORDS, normalized_text, qualifies, raw_tokens, word_list
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.operators.sketches import heavy_hitters
-from tessera.session import fresh_path
+from tessera.session import fresh_path, reliable_checkpoint
 from tessera.sources.articles_xml import read_articles_xml
 from tessera.sources.tables import read_table
 from tessera.streaming.snapshots import SnapshotTable
@@ -262,7 +262,7 @@ def article_tfidf_top_terms(articles: DataFrame, k: int = 5) -> DataFrame:
     """
     # The counts feed three aggregates and a count; a reliable checkpoint
     # computes them once and cuts the lineage back to the texts.
-    counts = word_page_counts(articles).checkpoint()
+    counts = reliable_checkpoint(word_page_counts(articles))
     page_len = counts.groupBy("id").agg(F.sum("count").alias("n_words"))
     doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_pages = page_len.count()

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tessera.functions.calendar import (SECONDS_PER_DAY, day_name, floor_to_seconds, utc_date,
                                         utc_hour, utc_weekday)
 from tessera.operators.ranking import best_per_group
-from tessera.session import fresh_path
+from tessera.session import fresh_path, reliable_checkpoint
 from tessera.sources.tables import read_table
 
 MEASUREMENTS = ["temperature", "humidity", "power_water_cooling_01", "power_water_cooling_02",
@@ -484,7 +484,7 @@ def daily_load_shapes(mins: DataFrame) -> DataFrame:
 def fit_load_profiles(shapes: DataFrame, k: int = 4, seed: int = 123):
     """K-means over the day shapes (one model for all sites)."""
     # k-means passes over the days many times; build the shapes once.
-    data = shapes.withColumn("features", array_to_vector("shape")).checkpoint()
+    data = reliable_checkpoint(shapes.withColumn("features", array_to_vector("shape")))
     n_days = data.count()
     model = KMeans(k=max(1, min(k, n_days)), seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
     return model, data

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.tags import SHOT_SUBEVENTS, has_tag, is_goal, is_shot
 from tessera.plans.football import distinct_events, load_events
+from tessera.session import reliable_checkpoint
 
 BODY_PARTS = ["Left foot", "Right foot", "Head/body"]
 GOAL_X, GOAL_Y = 100.0, 50.0
@@ -74,7 +75,7 @@ def fit_shot_model(train: DataFrame, reg_param: float = 0.0) -> PipelineModel:
 def expected_goals_model(events: DataFrame, reg_param: float = 0.0) -> DataFrame:
     """Every distinct shot with its features, goal flag, split and ``xg``."""
     # The optimiser passes over the training shots many times; build them once.
-    shots = shot_features(events).checkpoint()
+    shots = reliable_checkpoint(shot_features(events))
     model = fit_shot_model(shots.where(F.col("split") == "train"), reg_param)
     scored = model.transform(shots.withColumn("label", F.col("is_goal").cast("double")))
     return scored.select("eventId", "matchId", "competition", "playerId", "team", "kind", "body_part", "x", "y",

@@ -126,3 +126,13 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
         newest = max(newest, files.next().getModificationTime())
     key = f"{fs.makeQualified(hadoop_path).toString()}|{summary.getLength()}|{newest}"
     return hashlib.sha1(key.encode()).hexdigest()[:16]
+
+
+def reliable_checkpoint(df):
+    """Materialise a DataFrame into the shared folder and cut its lineage.
+
+    Makes sure the session has a checkpoint folder first, so the call works
+    in sessions started without one.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
