@@ -120,3 +120,12 @@ def test_approx_distinct_words_bound(spark):
     est, got_occ = spark_rows(A.approx_distinct_words_job(spark, d))[0]
     assert got_occ == occ
     assert abs(est - n) <= 0.02 * n
+
+
+def test_approx_top_words_fills_up_flat_distributions(spark):
+    # Made-up words, each once: no summary keeps a counter, yet k rows come back.
+    words = [f"{a}{b}{c}xyzq" for a in "abcdefgh" for b in "ijklmnop" for c in "qrstuvwx"]
+    pages = _pages(spark, [" ".join(words[i:i + 64]) for i in range(0, len(words), 64)])
+    got = A.approx_top_words(pages, k=10, capacity=4).collect()
+    assert len(got) == 10 and all(r.estimated_count <= 1 for r in got)
+    assert len(A.approx_top_words(_pages(spark, ["alpha bravo"]), k=10).collect()) == 2
