@@ -64,7 +64,7 @@ def page_words(articles: DataFrame, match: str = "substring", keep=("id",)) -> D
     return tokens.where(qualifies(F.col("word"), match))
 
 
-# SQL fragments for the reference statements.
+# SQL fragments for the statements that restate the jobs.
 _LATEST = """(SELECT id, title, revision.timestamp AS ts, revision.text AS text FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY revision.timestamp DESC NULLS LAST,
                                  revision.id DESC NULLS LAST) AS rn FROM articles) WHERE rn = 1)"""

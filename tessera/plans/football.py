@@ -54,7 +54,7 @@ def full_name(first: str = "firstName", last: str = "lastName") -> Column:
     return F.concat(F.col(first), F.lit(" "), F.col(last))
 
 
-# SQL fragments for the reference statements.
+# SQL fragments for the statements that restate the jobs.
 _DEDUP = "(SELECT DISTINCT ON (eventId) * FROM match_events)"
 
 

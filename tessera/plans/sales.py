@@ -131,7 +131,7 @@ SELECT {', '.join(SALES_COLUMNS)}, count(*) AS copies
 FROM game_sales GROUP BY ALL HAVING count(*) > 1
 """
 
-# SQL fragments shared by the reference statements below.
+# SQL fragments shared by the statements below that restate the jobs.
 _CENTS = "coalesce(CASE WHEN isnan({c}) THEN NULL ELSE CAST(round({c} * 100) AS BIGINT) END, 0)"
 _GLOBAL = " + ".join(_CENTS.format(c=c) for c in REGION_COLUMNS)
 

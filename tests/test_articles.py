@@ -36,6 +36,7 @@ def test_matches_sql(spark, scale, job, sql):
 
 
 def _pages(spark, texts):
+    """Made-up pages for the test, one per text."""
     ts = dt.datetime(2024, 1, 1, 12, 0)
     rows = [(i + 1, 0, f"t{i}", (100 + i, None, ts, (None, None, "10.0.0.1"), None, None, None, t))
             for i, t in enumerate(texts)]

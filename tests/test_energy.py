@@ -47,6 +47,7 @@ SCHEMA = ("timestamp timestamp, temperature double, humidity double, power_water
           "power_elevator_02 double, power_ev_charging double, power_solar_plant double, site string")
 
 
+# Made-up minute readings for the tests.
 def _row(minute, ev=0.0, site="S", vent=1.0, base=dt.datetime(2025, 5, 4, 23, 0)):
     ts = base + dt.timedelta(minutes=minute)
     return (ts, 10.0, 50.0, 1.0, 1.0, vent, 1.0, 1.0, ev, 0.0, site)

@@ -58,6 +58,7 @@ def _event(eid, player, team, tags, match=1, period="1H", t=0.0, event="Shot", s
 
 
 def test_goal_counting_hand_case(spark):
+    # Made-up events and players for the test.
     rows, eid = [], 0
     for player, team, tags, copies in [
             (1, "Reds", ["Goal", "Accurate"], 3), (1, "Blues", ["Goal", "Accurate"], 1),

@@ -38,6 +38,7 @@ def test_matches_sql(spark, scale, job, sql):
 
 
 def _hand_sales(spark):
+    # Made-up releases for the test.
     rows = [
         ("g1", "PS2", "Action", "Acme", "d", 1.0, 2.0, None, 0.5, dt.date(2001, 1, 1)),
         ("g2", "DS", "Action", "Acme", "d", None, 1.0, 1.0, None, dt.date(2001, 6, 1)),
@@ -126,6 +127,7 @@ def test_rollup_levels_add_up(spark):
 
 
 def test_validation_flags(spark):
+    # Made-up rows, one per rule.
     rows = [("a", "PS2", "x", "p", "d", -1.0, None, None, None, None),
             ("b", "PS2", "x", "p", "d", float("nan"), 1.0, None, None, dt.date(2001, 1, 1)),
             ("c", "PS2", "x", "p", "d", None, None, None, None, None),
