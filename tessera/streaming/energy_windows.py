@@ -1,13 +1,14 @@
 """Quarter-hour power and daily energy kept current while readings arrive as a stream.
 
 A minute's value for each measurement is the mean of the distinct values
-seen for it, however many times and however late the minute is sent.  The
-stream is turned into (site, timestamp, measurement, value) rows and
-de-duplicated on all four in Spark's streaming state, so a value is added
-once however often it is re-sent; a presence row per minute keeps minutes
-whose values are all missing.  Each micro-batch adds its new values to a
-per-minute table of sums and counts and recomputes only the windows (or
-days) its minutes fall in, which replace their rows in the result table.
+seen for it, however many times and however late the minute is sent.  Each
+micro-batch turns its rows into distinct (site, timestamp, measurement,
+value) rows, combined map-side so a minute sent many times is reduced
+before any shuffle, plus one presence row per minute so minutes whose
+values are all missing still count.  Values already in the table of
+distinct values are dropped; the new ones are added, and only the windows
+(or days) their minutes fall in are recomputed and replace their rows in
+the result table.  Both tables are written as version ``batch_id``.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ PRESENT = "_present"
 
 VALUES_SCHEMA = T.StructType([
     T.StructField("site", T.StringType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("m", T.StringType()), T.StructField("s", T.DoubleType()), T.StructField("n", T.LongType()),
+    T.StructField("m", T.StringType()), T.StructField("v", T.DoubleType()),
 ])
 
 WINDOW_SCHEMA = T.StructType([
@@ -44,49 +45,41 @@ DAY_SCHEMA = T.StructType([
 ])
 
 
-def measurement_values(stream: DataFrame) -> DataFrame:
-    """Distinct (site, timestamp, measurement, value) rows across all batches."""
+def measurement_values(rows: DataFrame) -> DataFrame:
+    """Distinct (site, timestamp, measurement, value) rows of a batch of readings."""
     items = [F.struct(F.lit(c).alias("m"), F.col(c).alias("v")) for c in MEASUREMENTS]
     items.append(F.struct(F.lit(PRESENT).alias("m"), F.lit(0.0).alias("v")))
-    rows = stream.select("site", "timestamp", F.explode(F.array(*items)).alias("x")).select(
+    out = rows.select("site", "timestamp", F.explode(F.array(*items)).alias("x")).select(
         "site", "timestamp", "x.m", "x.v")
-    rows = rows.where(F.col("v").isNotNull() & ~F.isnan("v"))
-    return rows.dropDuplicates(["site", "timestamp", "m", "v"])
+    return out.where(F.col("v").isNotNull() & ~F.isnan("v")).distinct()
 
 
 def minute_table(values: DataFrame) -> DataFrame:
-    """Per-minute means from the (site, timestamp, m, s, n) sums and counts."""
-    aggs = [F.max(F.when(F.col("m") == c, F.col("s") / F.col("n"))).alias(c) for c in MEASUREMENTS]
+    """Per-minute means of the distinct values of each measurement."""
+    aggs = [F.avg(F.when(F.col("m") == c, F.col("v"))).alias(c) for c in MEASUREMENTS]
     return values.groupBy("site", "timestamp").agg(*aggs)
 
 
-def _merge_values(old: DataFrame, new_values: DataFrame) -> tuple[DataFrame, DataFrame]:
-    inc = new_values.groupBy("site", "timestamp", "m").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("n"))
-    merged = old.unionByName(inc).groupBy("site", "timestamp", "m").agg(F.sum("s").alias("s"),
-                                                                          F.sum("n").alias("n"))
-    return merged, inc.select("site", "timestamp").distinct()
-
-
 def _run(spark: SparkSession, source: str, state_root: str, key: Column, key_name: str, compute,
          schema: T.StructType, max_files_per_trigger: int | None) -> DataFrame:
     values = SnapshotTable(spark, f"{state_root}/values")
     result = SnapshotTable(spark, f"{state_root}/result")
+    value_keys = ["site", "timestamp", "m", "v"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        merged, touched = _merge_values(values.read_before(batch_id, VALUES_SCHEMA), batch)
-        values.write(merged, batch_id)
+        old_values = values.read_before(batch_id, VALUES_SCHEMA)
+        new_values = measurement_values(batch).join(old_values, value_keys, "left_anti").persist()
+        values.write(old_values.unionByName(new_values), batch_id)
         stored = values.read(batch_id)
-        keys = touched.select("site", key.alias(key_name)).distinct()
+        keys = new_values.select("site", key.alias(key_name)).distinct()
         affected = stored.withColumn(key_name, key).join(keys, ["site", key_name], "left_semi").drop(key_name)
         fresh = compute(minute_table(affected))
         old = result.read_before(batch_id, schema)
         kept = old.join(keys, ["site", key_name], "left_anti")
         result.write(kept.unionByName(fresh.select(*schema.fieldNames())), batch_id)
-        batch.unpersist()
+        new_values.unpersist()
 
-    stream = measurement_values(read_stream(spark, source, max_files_per_trigger))
-    run_to_end(stream, merge, f"{state_root}/checkpoint")
+    run_to_end(read_stream(spark, source, max_files_per_trigger), merge, f"{state_root}/checkpoint")
     return result.read_latest(schema)
 
 

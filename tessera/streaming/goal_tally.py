@@ -1,10 +1,13 @@
 """Running goal tally per match and team, from the event table read as a stream.
 
-Only what must count once is de-duplicated across batches, in Spark's
-streaming state: each goal event by its ``eventId`` and, for the other
-events, one row per match (enough to register both teams with 0 goals).
-Every micro-batch adds its goals to the tally table, written as version
-``batch_id``; a replayed batch rewrites the same version.
+Every micro-batch reduces its own rows first: goal events to one row per
+``eventId`` and all events to one row per match, both with map-side
+combining, so a hot match or an event copied many times costs no more than
+others.  Goal events whose id is already in the table of counted goals are
+dropped; the remaining ones are added to the tally, and every match seen
+gets a row for both teams (0 goals at first).  The counted goal ids and the
+tally are written as version ``batch_id``; a replayed batch rewrites the
+same version from the same inputs.
 """
 
 from __future__ import annotations
@@ -22,43 +25,51 @@ from tessera.streaming.snapshots import SnapshotTable
 
 TALLY_SCHEMA = T.StructType([T.StructField("matchId", T.LongType()), T.StructField("team", T.StringType()),
                              T.StructField("goals", T.LongType())])
+SEEN_SCHEMA = T.StructType([T.StructField("eventId", T.LongType())])
 
 
 def goal_rows(events: DataFrame) -> DataFrame:
-    """Each event as two (matchId, team, goal) rows, one per team of the match."""
-    goal = is_goal("tags")
+    """Each goal event as two (matchId, team, goal) rows, one per team of the match."""
     team = credited_team()
     one = F.lit(1).cast("long")
     zero = F.lit(0).cast("long")
     sides = F.array(
         F.struct(F.col("homeTeam").alias("team"),
-                 F.when(goal & (team == F.col("homeTeam")), one).otherwise(zero).alias("goals")),
+                 F.when(team == F.col("homeTeam"), one).otherwise(zero).alias("goals")),
         F.struct(F.col("awayTeam").alias("team"),
-                 F.when(goal & (team == F.col("awayTeam")), one).otherwise(zero).alias("goals")))
+                 F.when(team == F.col("awayTeam"), one).otherwise(zero).alias("goals")))
     return events.select("matchId", F.explode(sides).alias("s")).select("matchId", "s.team", "s.goals")
 
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Goal events once per eventId, other events once per match, across all batches."""
-    key = F.when(is_goal("tags"), F.concat(F.lit("g"), F.col("eventId").cast("string"))).otherwise(
-        F.concat(F.lit("m"), F.col("matchId").cast("string")))
-    cols = ["matchId", "eventId", "homeTeam", "awayTeam", "eventTeam", "tags"]
-    return stream.select(*cols, key.alias("dedup_key")).dropDuplicates(["dedup_key"])
+def match_rows(events: DataFrame) -> DataFrame:
+    """Both teams of every match in the rows, with 0 goals."""
+    matches = events.groupBy("matchId").agg(F.min("homeTeam").alias("h"), F.min("awayTeam").alias("a"))
+    zero = F.lit(0).cast("long")
+    return matches.select("matchId", F.explode(F.array("h", "a")).alias("team"), zero.alias("goals"))
 
 
 def streaming_match_goal_tally(spark: SparkSession, source: str, state_root: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over ``source`` and return the current tally table."""
     tally = SnapshotTable(spark, f"{state_root}/tally")
+    seen = SnapshotTable(spark, f"{state_root}/counted_goals")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        increments = goal_rows(batch)
+        batch.persist()
+        counted = seen.read_before(batch_id, SEEN_SCHEMA)
+        goals = (batch.where(is_goal("tags"))
+                 .select("eventId", "matchId", "homeTeam", "awayTeam", "eventTeam", "tags")
+                 .dropDuplicates(["eventId"]).join(counted, "eventId", "left_anti"))
+        goals = goals.persist()
+        increments = goal_rows(goals).unionByName(match_rows(batch))
         old = tally.read_before(batch_id, TALLY_SCHEMA)
         merged = old.unionByName(increments).groupBy("matchId", "team").agg(F.sum("goals").alias("goals"))
+        seen.write(counted.unionByName(goals.select("eventId")), batch_id)
         tally.write(merged, batch_id)
+        goals.unpersist()
+        batch.unpersist()
 
-    stream = deduplicated(read_stream(spark, source, max_files_per_trigger))
-    run_to_end(stream, merge, f"{state_root}/checkpoint")
+    run_to_end(read_stream(spark, source, max_files_per_trigger), merge, f"{state_root}/checkpoint")
     return tally.read_latest(TALLY_SCHEMA)
 
 
