@@ -67,11 +67,6 @@ def floor_to_seconds(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(seconds)))
 
 
-def year_start(year: int) -> Column:
-    """January 1st of ``year`` as a date literal."""
-    return F.make_date(F.lit(year), F.lit(1), F.lit(1))
-
-
 def in_year_range(date_col: Column | str, lo: int, hi: int) -> Column:
     """Dates in years ``lo`` to ``hi`` inclusive, as a half-open literal range.
 

@@ -50,7 +50,3 @@ def ratio_pct(num: Column | str, den: Column | str) -> Column:
     quotient = (x - F.pmod(x, y)) / y
     return F.when(d != 0, sign * quotient / 100.0)
 
-
-def pct_of(part: Column | str, whole: Column | str) -> Column:
-    """Alias of :func:`ratio_pct` for counts."""
-    return ratio_pct(part, whole)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import ratio_pct
-from tessera.functions.tags import SHOT_SUBEVENTS, has_tag, is_goal, is_shot
+from tessera.functions.tags import has_tag, is_goal, is_shot
 from tessera.operators.pagerank import pagerank
 from tessera.operators.ranking import top_k_per_group
 from tessera.session import fresh_path
@@ -714,7 +714,6 @@ FROM e WHERE event = 'Pass' AND {_sql_tag('Accurate')} AND eventPlayerId <> 0 AN
   AND np <> 0 AND np <> eventPlayerId GROUP BY ALL
 """
 
-SHOT_KINDS = list(SHOT_SUBEVENTS)
 
 
 def player_pass_pagerank(events: DataFrame, damping: float = 0.85, max_dense_nodes: int = 1500) -> DataFrame:

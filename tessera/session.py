@@ -9,7 +9,6 @@ test session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -100,14 +99,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
 
 
-def local_fs_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be given to Python."""
-    return path[5:] if path.startswith("file:") else path
-
-
-os.environ.setdefault("PYARROW_IGNORE_TIMEZONE", "1")
-
-
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A short hash of a path and the total size and newest change time under it.
 
