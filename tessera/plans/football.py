@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import ratio_pct
-from tessera.functions.tags import has_tag, is_goal, is_shot
+from tessera.functions.tags import GOAL_TAGS, has_all_tags, has_tag, is_goal, is_shot
 from tessera.operators.pagerank import pagerank
 from tessera.operators.ranking import top_k_per_group
 from tessera.session import fresh_path
@@ -141,12 +141,13 @@ FROM e LEFT JOIN u ON e.eventId = u.eventId
 # Goals and scorers
 
 
-def goal_events(events: DataFrame) -> DataFrame:
-    """Distinct scoring events."""
-    return distinct_events(events.where(is_goal("tags")))
+def goal_events(events: DataFrame, tags=GOAL_TAGS) -> DataFrame:
+    """Distinct scoring events: those holding every one of ``tags``."""
+    return distinct_events(events.where(has_all_tags("tags", tags)))
 
 
-def player_goal_counts(events: DataFrame, players: DataFrame, season: str | None = None) -> DataFrame:
+def player_goal_counts(events: DataFrame, players: DataFrame, season: str | None = None,
+                       tags=GOAL_TAGS) -> DataFrame:
     """Goals per (player, team, competition), joined to the player names.
 
     Goals are counted before the join, so only one row per scorer and team
@@ -155,7 +156,7 @@ def player_goal_counts(events: DataFrame, players: DataFrame, season: str | None
     """
     if season is not None:
         events = events.where(F.col("season") == season)
-    goals = (goal_events(events).groupBy("eventPlayerId", "eventTeam", "competition")
+    goals = (goal_events(events, tags).groupBy("eventPlayerId", "eventTeam", "competition")
              .agg(F.count(F.lit(1)).alias("goals")))
     named = goals.join(players.select("playerId", "firstName", "lastName"),
                        goals.eventPlayerId == players.playerId, "inner")
@@ -176,11 +177,12 @@ FROM g JOIN players p ON p.playerId = g.eventPlayerId
 
 
 def top_scorers_per_league(events: DataFrame, players: DataFrame, k: int = 7,
-                           competitions: list[str] | None = None, season: str | None = None) -> DataFrame:
+                           competitions: list[str] | None = None, season: str | None = None,
+                           tags=GOAL_TAGS) -> DataFrame:
     """The ``k`` top scorers of every competition (or of the given ones), in one pass."""
     if competitions is not None:
         events = events.where(F.col("competition").isin(*competitions))
-    counts = player_goal_counts(events, players, season)
+    counts = player_goal_counts(events, players, season, tags)
     ranked = top_k_per_group(counts, ["competition"],
                              [("goals", True, True), ("playerId", False, True), ("club", False, True)], k)
     return ranked.select("competition", "rank", "playerId", full_name().alias("player"), "club", "goals")
