@@ -6,6 +6,11 @@ A ``SnapshotTable`` stores each version of a table in its own folder
 after a failure rewrites the same folder from the same inputs, so a restart
 never counts a batch twice.  Readers take the newest complete version (one
 with Spark's ``_SUCCESS`` marker).
+
+Versions written by this process are removed once two newer ones exist,
+which bounds the storage of a long-running stream; the previous version is
+always kept, since a replayed batch reads it.  Versions found on storage
+from earlier runs are never removed.
 """
 
 from __future__ import annotations
@@ -15,10 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.session import list_dirs, path_exists
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[int] = set()
 
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
@@ -31,8 +44,12 @@ class SnapshotTable:
         return sorted(out)
 
     def latest_version(self, below: int | None = None) -> int | None:
-        found = [v for v in self.versions() if below is None or v < below]
-        return found[-1] if found else None
+        names = [n for n in list_dirs(self.spark, self.root) if n.startswith("v=")]
+        candidates = sorted((int(n[2:]) for n in names), reverse=True)
+        for v in candidates:
+            if (below is None or v < below) and path_exists(self.spark, f"{self.path(v)}/_SUCCESS"):
+                return v
+        return None
 
     def read(self, version: int | None = None) -> DataFrame:
         v = self.latest_version() if version is None else version
@@ -42,6 +59,10 @@ class SnapshotTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
+        self._written.add(version)
+        for old in sorted(v for v in self._written if v < version - 1):
+            _delete(self.spark, self.path(old))
+            self._written.discard(old)
 
     def read_before(self, batch_id: int, schema) -> DataFrame:
         """The newest complete version older than ``batch_id``, or an empty table."""
