@@ -7,8 +7,10 @@ value) rows, combined map-side so a minute sent many times is reduced
 before any shuffle, plus one presence row per minute so minutes whose
 values are all missing still count.  Values already in the table of
 distinct values are dropped; the new ones are added, and only the windows
-(or days) their minutes fall in are recomputed and replace their rows in
-the result table.  Both tables are written as version ``batch_id``.
+(or days) their minutes fall in are recomputed.  Values and recomputed
+rows are logged per batch, partitioned by UTC month, so a batch reads only
+the months it touches; the current table holds, per key, the row of the
+latest batch that recomputed it.  Each batch writes only its own folders.
 """
 
 from __future__ import annotations
@@ -23,13 +25,13 @@ from tessera.plans.energy import (DAILY_ENERGY_BY_METER_SQL, MEASUREMENTS, QUART
 from tessera.session import fresh_path
 from tessera.sources.tables import table_path
 from tessera.streaming.runner import read_stream, run_to_end
-from tessera.streaming.snapshots import SnapshotTable
+from tessera.streaming.logs import BatchLog
 
 PRESENT = "_present"
 
 VALUES_SCHEMA = T.StructType([
     T.StructField("site", T.StringType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("m", T.StringType()), T.StructField("v", T.DoubleType()),
+    T.StructField("m", T.StringType()), T.StructField("v", T.DoubleType()), T.StructField("month", T.DateType()),
 ])
 
 WINDOW_SCHEMA = T.StructType([
@@ -60,27 +62,42 @@ def minute_table(values: DataFrame) -> DataFrame:
     return values.groupBy("site", "timestamp").agg(*aggs)
 
 
+def _latest_rows(log: BatchLog, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Per key, the row logged by the latest batch."""
+    rows = log.read()
+    cols = [c for c in schema.fieldNames()]
+    best = F.max_by(F.struct(*cols), F.col("batch")).alias("r")
+    return rows.groupBy(*keys).agg(best).select(*[F.col(f"r.{c}").alias(c) for c in cols])
+
+
 def _run(spark: SparkSession, source: str, state_root: str, key: Column, key_name: str, compute,
          schema: T.StructType, max_files_per_trigger: int | None) -> DataFrame:
-    values = SnapshotTable(spark, f"{state_root}/values")
-    result = SnapshotTable(spark, f"{state_root}/result")
+    values = BatchLog(spark, f"{state_root}/values", VALUES_SCHEMA, partition_by="month")
+    result_schema = T.StructType(list(schema.fields) + [T.StructField("month", T.DateType())])
+    result = BatchLog(spark, f"{state_root}/result", result_schema, partition_by="month")
     value_keys = ["site", "timestamp", "m", "v"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        old_values = values.read_before(batch_id, VALUES_SCHEMA)
-        new_values = measurement_values(batch).join(old_values, value_keys, "left_anti").persist()
-        values.write(old_values.unionByName(new_values), batch_id)
-        stored = values.read(batch_id)
-        keys = new_values.select("site", key.alias(key_name)).distinct()
+        mine = measurement_values(batch).withColumn("month", _month_of(F.col("timestamp"))).persist()
+        months = [r["month"] for r in mine.select("month").distinct().collect()]
+        seen = values.read(below=batch_id).where(F.col("month").isin(months))
+        new_values = mine.join(seen.select(*value_keys), value_keys, "left_anti")
+        values.write(new_values, batch_id)
+        stored = values.read(below=batch_id + 1).where(F.col("month").isin(months)).drop("batch")
+        keys = values.read(below=batch_id + 1).where(F.col("batch") == batch_id).select(
+            "site", key.alias(key_name)).distinct()
         affected = stored.withColumn(key_name, key).join(keys, ["site", key_name], "left_semi").drop(key_name)
-        fresh = compute(minute_table(affected))
-        old = result.read_before(batch_id, schema)
-        kept = old.join(keys, ["site", key_name], "left_anti")
-        result.write(kept.unionByName(fresh.select(*schema.fieldNames())), batch_id)
-        new_values.unpersist()
+        fresh = compute(minute_table(affected.drop("month")))
+        result.write(fresh.withColumn("month", _month_of(F.col(key_name), key_name == "date")), batch_id)
+        mine.unpersist()
 
     run_to_end(read_stream(spark, source, max_files_per_trigger), merge, f"{state_root}/checkpoint")
-    return result.read_latest(schema)
+    return _latest_rows(result, ["site", key_name], schema)
+
+
+def _month_of(c: Column, is_date: bool = False) -> Column:
+    """First day of the UTC month of a timestamp (or of a date)."""
+    return F.trunc(c if is_date else utc_date(c), "month")
 
 
 def quarter_hours(mins: DataFrame) -> DataFrame:

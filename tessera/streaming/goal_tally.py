@@ -1,13 +1,13 @@
 """Running goal tally per match and team, from the event table read as a stream.
 
 Every micro-batch reduces its own rows first: goal events to one row per
-``eventId`` and all events to one row per match, both with map-side
-combining, so a hot match or an event copied many times costs no more than
-others.  Goal events whose id is already in the table of counted goals are
-dropped; the remaining ones are added to the tally, and every match seen
-gets a row for both teams (0 goals at first).  The counted goal ids and the
-tally are written as version ``batch_id``; a replayed batch rewrites the
-same version from the same inputs.
+``eventId`` and all events to one row per match, both combined map-side, so
+a hot match or an event copied many times costs no more than others.  Goal
+ids already counted by earlier batches are dropped (an anti-join with the
+log of counted ids, which holds goals only, a small share of all events); the batch then logs its new goal ids and its tally
+increments, including a 0 for both teams of every match it saw.  The tally
+is the sum of all increments.  Each batch writes only its own log folder,
+so a replayed batch replaces its own rows and nothing counts twice.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ from tessera.functions.tags import is_goal
 from tessera.plans.football import MATCH_SCORES_SQL, credited_team
 from tessera.session import fresh_path
 from tessera.sources.tables import table_path
+from tessera.streaming.logs import BatchLog
 from tessera.streaming.runner import read_stream, run_to_end
-from tessera.streaming.snapshots import SnapshotTable
 
 TALLY_SCHEMA = T.StructType([T.StructField("matchId", T.LongType()), T.StructField("team", T.StringType()),
                              T.StructField("goals", T.LongType())])
-SEEN_SCHEMA = T.StructType([T.StructField("eventId", T.LongType())])
+COUNTED_SCHEMA = T.StructType([T.StructField("eventId", T.LongType())])
 
 
 def goal_rows(events: DataFrame) -> DataFrame:
@@ -48,29 +48,32 @@ def match_rows(events: DataFrame) -> DataFrame:
     return matches.select("matchId", F.explode(F.array("h", "a")).alias("team"), zero.alias("goals"))
 
 
+def current_tally(increments: DataFrame) -> DataFrame:
+    """The tally: all increments summed per (matchId, team)."""
+    return increments.groupBy("matchId", "team").agg(F.sum("goals").alias("goals"))
+
+
 def streaming_match_goal_tally(spark: SparkSession, source: str, state_root: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the stream over ``source`` and return the current tally table."""
-    tally = SnapshotTable(spark, f"{state_root}/tally")
-    seen = SnapshotTable(spark, f"{state_root}/counted_goals")
+    """Run the stream over ``source`` and return the current tally."""
+    counted = BatchLog(spark, f"{state_root}/counted_goals", COUNTED_SCHEMA)
+    increments = BatchLog(spark, f"{state_root}/increments", TALLY_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        counted = seen.read_before(batch_id, SEEN_SCHEMA)
         goals = (batch.where(is_goal("tags"))
                  .select("eventId", "matchId", "homeTeam", "awayTeam", "eventTeam", "tags")
-                 .dropDuplicates(["eventId"]).join(counted, "eventId", "left_anti"))
-        goals = goals.persist()
-        increments = goal_rows(goals).unionByName(match_rows(batch))
-        old = tally.read_before(batch_id, TALLY_SCHEMA)
-        merged = old.unionByName(increments).groupBy("matchId", "team").agg(F.sum("goals").alias("goals"))
-        seen.write(counted.unionByName(goals.select("eventId")), batch_id)
-        tally.write(merged, batch_id)
-        goals.unpersist()
+                 .dropDuplicates(["eventId"]))
+        seen = counted.read(below=batch_id).select("eventId")
+        new_goals = goals.join(seen, "eventId", "left_anti").persist()
+        counted.write(new_goals.select("eventId"), batch_id)
+        delta = current_tally(goal_rows(new_goals).unionByName(match_rows(batch)))
+        increments.write(delta, batch_id)
+        new_goals.unpersist()
         batch.unpersist()
 
     run_to_end(read_stream(spark, source, max_files_per_trigger), merge, f"{state_root}/checkpoint")
-    return tally.read_latest(TALLY_SCHEMA)
+    return current_tally(increments.read().drop("batch"))
 
 
 def streaming_match_goal_tally_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Word totals kept current while article exports arrive as a stream.
 
-Each micro-batch keeps, per page id, only its latest revision, and compares
-it with the revision already kept: only a strictly later revision (by
-timestamp, then revision id) replaces it.  The words of the replaced
-revision are subtracted and those of the new one added, so totals always
-count the kept revisions once.  Three tables are versioned per batch: the
-kept revision of each page, its word counts, and the word totals.
+Each micro-batch keeps, per page id, only its latest revision and compares
+it with the revision kept so far: only a strictly later revision (by
+timestamp, then revision id) replaces it.  The batch logs the winning
+revisions, their word counts, and word deltas: the new revision's counts
+added and the replaced revision's counts subtracted.  The totals are the
+sum of all deltas, so each kept revision counts once.  The page and word
+logs are partitioned by a hash bucket of the page id, so a batch reads only
+the buckets of the pages it holds; each batch writes only its own folders.
 """
 
 from __future__ import annotations
@@ -18,14 +20,15 @@ from tessera.functions.text import qualifies, raw_tokens
 from tessera.plans.articles import WORD_DOCUMENT_FREQUENCY_SQL, latest_revisions
 from tessera.session import fresh_path
 from tessera.sources.tables import table_path
+from tessera.streaming.logs import BatchLog, bucket_of
 from tessera.streaming.runner import read_stream, run_to_end
-from tessera.streaming.snapshots import SnapshotTable
 
 PAGES_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("ts", T.TimestampType()),
-                             T.StructField("rid", T.LongType())])
-PAGE_WORDS_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("word", T.StringType()),
-                                  T.StructField("count", T.LongType())])
-TOTALS_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("total_count", T.LongType())])
+                             T.StructField("rid", T.LongType()), T.StructField("bucket", T.IntegerType())])
+PAGE_WORDS_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("rid", T.LongType()),
+                                  T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
+                                  T.StructField("bucket", T.IntegerType())])
+DELTA_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("total_count", T.LongType())])
 
 
 def _later(a_ts, a_rid, b_ts, b_rid):
@@ -33,44 +36,47 @@ def _later(a_ts, a_rid, b_ts, b_rid):
     return F.struct(a_ts.alias("t"), a_rid.alias("r")) > F.struct(b_ts.alias("t"), b_rid.alias("r"))
 
 
+def word_totals(deltas: DataFrame) -> DataFrame:
+    """Current totals: the deltas summed per word, words with a positive total."""
+    return (deltas.groupBy("word").agg(F.sum("total_count").alias("total_count"))
+            .where(F.col("total_count") > 0))
+
+
 def streaming_word_counts(spark: SparkSession, source: str, state_root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over ``source`` and return the current word totals."""
-    pages = SnapshotTable(spark, f"{state_root}/pages")
-    page_words = SnapshotTable(spark, f"{state_root}/page_words")
-    totals = SnapshotTable(spark, f"{state_root}/totals")
+    pages = BatchLog(spark, f"{state_root}/pages", PAGES_SCHEMA, partition_by="bucket")
+    page_words = BatchLog(spark, f"{state_root}/page_words", PAGE_WORDS_SCHEMA, partition_by="bucket")
+    deltas = BatchLog(spark, f"{state_root}/deltas", DELTA_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         latest = latest_revisions(batch).select(
             "id", F.col("revision.timestamp").alias("ts"), F.col("revision.id").alias("rid"),
-            F.col("revision.text").alias("text"))
-        kept = pages.read_before(batch_id, PAGES_SCHEMA)
-        old_words = page_words.read_before(batch_id, PAGE_WORDS_SCHEMA)
-        old_totals = totals.read_before(batch_id, TOTALS_SCHEMA)
-        k = kept.select("id", F.col("ts").alias("k_ts"), F.col("rid").alias("k_rid"), F.lit(True).alias("known"))
-        winners = latest.join(k, "id", "left").where(
-            F.col("known").isNull() | _later(F.col("ts"), F.col("rid"), F.col("k_ts"), F.col("k_rid")))
-        winners = winners.select("id", "ts", "rid", "text")
-        new_words = (winners.select("id", F.explode(raw_tokens("text")).alias("word"))
+            F.col("revision.text").alias("text")).withColumn("bucket", bucket_of(F.col("id"))).persist()
+        buckets = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
+        logged = pages.read(below=batch_id).where(F.col("bucket").isin(buckets))
+        kept = logged.groupBy("id").agg(F.max_by(F.struct("ts", "rid"), F.struct("ts", "rid")).alias("k")).select(
+            "id", F.col("k.ts").alias("k_ts"), F.col("k.rid").alias("k_rid"), F.lit(True).alias("known"))
+        winners = latest.join(kept, "id", "left").where(
+            F.col("known").isNull() | _later(F.col("ts"), F.col("rid"), F.col("k_ts"), F.col("k_rid"))).persist()
+        new_words = (winners.select("id", "rid", "bucket", F.explode(raw_tokens("text")).alias("word"))
                      .where(qualifies(F.col("word")))
-                     .groupBy("id", "word").agg(F.count(F.lit(1)).alias("count")))
-        replaced = old_words.join(winners.select("id"), "id", "left_semi")
+                     .groupBy("id", "rid", "bucket", "word").agg(F.count(F.lit(1)).alias("count")))
+        replaced_keys = winners.where(F.col("known")).select("id", F.col("k_rid").alias("rid"))
+        replaced = (page_words.read(below=batch_id).where(F.col("bucket").isin(buckets))
+                    .join(replaced_keys, ["id", "rid"], "left_semi"))
         delta = new_words.select("word", F.col("count").alias("total_count")).unionByName(
             replaced.select("word", (-F.col("count")).alias("total_count")))
-        new_totals = (old_totals.unionByName(delta).groupBy("word")
-                      .agg(F.sum("total_count").alias("total_count")).where(F.col("total_count") > 0))
-        new_pages = kept.join(winners.select("id"), "id", "left_anti").unionByName(
-            winners.select("id", "ts", "rid"))
-        new_page_words = old_words.join(winners.select("id"), "id", "left_anti").unionByName(new_words)
-        # Versions are written in dependency order; readers take the newest complete one.
-        pages.write(new_pages, batch_id)
-        page_words.write(new_page_words, batch_id)
-        totals.write(new_totals, batch_id)
-        batch.unpersist()
+        delta = delta.groupBy("word").agg(F.sum("total_count").alias("total_count")).where(
+            F.col("total_count") != 0)
+        pages.write(winners, batch_id)
+        page_words.write(new_words, batch_id)
+        deltas.write(delta, batch_id)
+        winners.unpersist()
+        latest.unpersist()
 
     run_to_end(read_stream(spark, source, max_files_per_trigger), merge, f"{state_root}/checkpoint")
-    return totals.read_latest(TOTALS_SCHEMA)
+    return word_totals(deltas.read().drop("batch"))
 
 
 def streaming_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
