@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.calendar import utc_date, utc_year
 from tessera.functions.text import STOP_WORDS, normalized_text, qualifies, raw_tokens, word_list
@@ -27,7 +28,7 @@ from tessera.operators.sketches import heavy_hitters
 from tessera.session import fresh_path, reliable_checkpoint
 from tessera.sources.articles_xml import read_articles_xml
 from tessera.sources.tables import read_table
-from tessera.streaming.snapshots import SnapshotTable
+from tessera.streaming.logs import BatchLog, bucket_of
 
 
 def load_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,27 +99,18 @@ def articles_xml_load(spark: SparkSession, xml_path: str, parquet_path: str | No
     return spark.read.parquet(out)
 
 
-def merge_current_pages(current: DataFrame | None, seen: DataFrame | None,
-                        incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of page elements into the current-pages table.
+CURRENT_PAGE_FIELDS = ["id", "title", "revision"]
 
-    ``current`` holds (id, title, revision) of the kept revision per page and
-    ``seen`` the distinct (id, revision_id) pairs met so far; both are NULL
-    for an empty table.  A revision replaces the stored one only when it is
-    later by (timestamp, revision id), so merging batches in any order gives
-    the same table.
-    """
-    batch = incoming.select("id", "title", "revision")
-    rows = batch if current is None else current.select("id", "title", "revision").unionByName(batch)
-    new_current = latest_revisions(rows)
-    pairs = batch.select("id", F.col("revision.id").alias("revision_id"))
-    new_seen = (pairs if seen is None else seen.unionByName(pairs)).distinct()
-    return new_current, new_seen
 
+def current_pages_view(kept: DataFrame, seen: DataFrame) -> DataFrame:
+    """The current-pages table as reported: latest revision and revision count.
 
-def current_pages_view(current: DataFrame, seen: DataFrame) -> DataFrame:
-    """The current-pages table as reported: latest revision and revision count."""
-    counts = seen.groupBy("id").agg(F.count("revision_id").alias("revisions"))
+    ``kept`` holds every revision that was the latest of its page when it was
+    merged; the newest of them per page is the current one.  ``seen`` holds
+    the (id, revision_id) pairs met in all merges.
+    """
+    counts = seen.groupBy("id").agg(F.count_distinct("revision_id").alias("revisions"))
+    current = latest_revisions(kept.select(*CURRENT_PAGE_FIELDS))
     return current.join(counts, "id", "left").select(
         "id", "title", F.col("revision.id").alias("revision_id"),
         F.col("revision.timestamp").alias("revision_time"), F.col("revision.text").alias("text"),
@@ -126,22 +118,36 @@ def current_pages_view(current: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def latest_article_revisions(spark: SparkSession, articles: DataFrame, table_root: str | None = None) -> DataFrame:
-    """Upsert the pages into a current-pages table stored below ``table_root``.
-
-    Starting from the table already there (if any), the batch is merged and
-    the new version written; the reported rows are read back from it.
+    """Upsert a batch of page elements into the current-pages table below ``table_root``.
+
+    The table is kept as per-merge logs: each merge appends the batch's
+    latest revision of every page that is later (by timestamp, then revision
+    id) than the one kept, and the batch's (id, revision_id) pairs.  Pages
+    are bucketed by id, so a merge reads only the buckets of its pages.
+    Older revisions change nothing, so merging batches in any order gives
+    the same table.  Returns the table after the merge.
     """
     root = table_root or fresh_path(spark, "current_pages")
-    pages = SnapshotTable(spark, f"{root}/pages")
-    seen = SnapshotTable(spark, f"{root}/seen")
-    version = pages.latest_version()
-    cur = pages.read(version) if version is not None else None
-    old_seen = seen.read(version) if version is not None else None
-    new_cur, new_seen = merge_current_pages(cur, old_seen, articles)
-    nxt = 0 if version is None else version + 1
-    pages.write(new_cur, nxt)
-    seen.write(new_seen, nxt)
-    return current_pages_view(pages.read(nxt), seen.read(nxt))
+    schema = articles.select(*CURRENT_PAGE_FIELDS).schema
+    kept_schema = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+    seen_schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("revision_id", T.LongType())])
+    kept = BatchLog(spark, f"{root}/kept", kept_schema, partition_by="bucket")
+    seen = BatchLog(spark, f"{root}/seen", seen_schema)
+    merges = kept.batches()
+    merge_id = (merges[-1] + 1) if merges else 0
+    incoming = latest_revisions(articles.select(*CURRENT_PAGE_FIELDS)).withColumn(
+        "bucket", bucket_of(F.col("id"))).persist()
+    buckets = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    stored = kept.read(below=merge_id).where(F.col("bucket").isin(buckets))
+    current = latest_revisions(stored.select(*CURRENT_PAGE_FIELDS)).select(
+        "id", F.col("revision.timestamp").alias("k_ts"), F.col("revision.id").alias("k_rid"),
+        F.lit(True).alias("known"))
+    later = F.struct(F.col("revision.timestamp"), F.col("revision.id")) > F.struct(F.col("k_ts"), F.col("k_rid"))
+    winners = incoming.join(current, "id", "left").where(F.col("known").isNull() | later)
+    seen.write(articles.select("id", F.col("revision.id").alias("revision_id")).distinct(), merge_id)
+    kept.write(winners, merge_id)
+    incoming.unpersist()
+    return current_pages_view(kept.read().drop("batch", "bucket"), seen.read().drop("batch"))
 
 
 def latest_article_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
