@@ -482,11 +482,13 @@ def daily_load_shapes(mins: DataFrame) -> DataFrame:
 
 
 def fit_load_profiles(shapes: DataFrame, k: int = 4, seed: int = 123):
-    """K-means over the day shapes (one model for all sites)."""
+    """K-means over the day shapes (one model for all sites); no model for under two days."""
     # k-means passes over the days many times; build the shapes once.
     data = reliable_checkpoint(shapes.withColumn("features", array_to_vector("shape")))
     n_days = data.count()
-    model = KMeans(k=max(1, min(k, n_days)), seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
+    if n_days < 2:
+        return None, data
+    model = KMeans(k=max(2, min(k, n_days)), seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
     return model, data
 
 
@@ -499,6 +501,10 @@ def daily_load_profile_clusters(mins: DataFrame, k: int = 4, seed: int = 123) ->
     from pyspark.ml.functions import vector_to_array
 
     model, data = fit_load_profiles(daily_load_shapes(mins), k, seed)
+    if model is None:
+        # Fewer than two complete days: each is its own shape, at distance 0.
+        return data.select("site", "date", F.lit(0).alias("cluster"), "daily_mean_w",
+                           F.lit(0.0).alias("distance"))
     centers = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
     scored = model.transform(data)
     center = F.element_at(centers, F.col("cluster") + 1)
