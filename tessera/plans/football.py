@@ -105,14 +105,17 @@ def event_problems(events: DataFrame, tag_names: DataFrame) -> DataFrame:
 
 def match_events_load(spark: SparkSession, events: DataFrame, tag_names: DataFrame,
                       out_root: str | None = None) -> DataFrame:
-    """Check every distinct event, write clean ids and the quarantine, return both."""
+    """Check every distinct event and write the clean ids and the quarantine.
+
+    One pass writes both tables, partitioned by status
+    (``<root>/status=clean`` and ``<root>/status=quarantine``, a folder existing
+    when its table has rows); the checked rows are returned from them.
+    """
     root = out_root or fresh_path(spark, "match_events_load")
     checked = event_problems(events, tag_names)
-    flagged_events = checked.where(F.col("problem").isNotNull())
-    clean_events = checked.where(F.col("problem").isNull())
-    clean_events.write.mode("overwrite").parquet(f"{root}/clean")
-    flagged_events.write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/clean").unionByName(spark.read.parquet(f"{root}/quarantine"))
+    status = F.when(F.col("problem").isNull(), "clean").otherwise("quarantine")
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(root)
+    return spark.read.parquet(root).drop("status")
 
 
 def match_events_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

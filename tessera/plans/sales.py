@@ -83,10 +83,16 @@ def sales_problems(sales: DataFrame) -> DataFrame:
     return sales.select(*SALES_COLUMNS, problem.alias("problem"))
 
 
-def write_validated_sales(flagged: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean rows and flagged rows to their own tables."""
-    flagged.where(F.col("problem").isNull()).drop("problem").write.mode("overwrite").parquet(clean_path)
-    flagged.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+def write_validated_sales(flagged: DataFrame, root: str) -> tuple[str, str]:
+    """Write clean rows and flagged rows as two tables in one pass over the input.
+
+    The rows are written once, partitioned by status, so ``<root>/status=clean``
+    and ``<root>/status=quarantine`` are the two tables (a folder exists when
+    its table has rows).
+    """
+    status = F.when(F.col("problem").isNull(), "clean").otherwise("quarantine")
+    flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(root)
+    return f"{root}/status=clean", f"{root}/status=quarantine"
 
 
 def game_sales_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +102,8 @@ def game_sales_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     flagged = sales_problems(load_sales(spark, data_dir))
     root = fresh_path(spark, "game_sales_validation")
-    clean, quarantine = f"{root}/clean", f"{root}/quarantine"
-    write_validated_sales(flagged, clean, quarantine)
-    clean_rows = spark.read.parquet(clean).withColumn("problem", F.lit(None).cast("string"))
-    return clean_rows.unionByName(spark.read.parquet(quarantine))
+    write_validated_sales(flagged, root)
+    return spark.read.parquet(root).drop("status")
 
 
 GAME_SALES_VALIDATION_SQL = """
