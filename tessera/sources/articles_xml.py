@@ -45,9 +45,16 @@ XML_OPTIONS = {
 }
 
 
-def read_articles_xml(spark: SparkSession, path: str, schema: T.StructType = ARTICLE_SCHEMA) -> DataFrame:
-    """Read page elements from XML files with a declared schema."""
-    return spark.read.format("xml").options(**XML_OPTIONS).schema(schema).load(path)
+def read_articles_xml(spark: SparkSession, path: str, schema: T.StructType | None = ARTICLE_SCHEMA) -> DataFrame:
+    """Read page elements from XML files with a declared schema.
+
+    ``schema=None`` infers the schema instead, which costs an extra pass over
+    the files; declare it for large exports.
+    """
+    reader = spark.read.format("xml").options(**XML_OPTIONS)
+    if schema is None:
+        return reader.option("inferSchema", "true").load(path)
+    return reader.schema(schema).load(path)
 
 
 def write_articles_xml(articles: DataFrame, path: str) -> None:

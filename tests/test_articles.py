@@ -95,6 +95,8 @@ def test_xml_round_trip(spark):
     back = read_articles_xml(spark, path)
     cols = ["id", "title", F.col("revision.timestamp"), F.col("revision.text")]
     assert_same_rows(spark_rows(back.select(*cols)), spark_rows(src.select(*cols)))
+    inferred = read_articles_xml(spark, path, schema=None)
+    assert "revision" in inferred.columns and inferred.count() == src.count()
     flat = A.articles_xml_load(spark, path)
     assert flat.columns == ["id", "title", "date", "text"]
     assert flat.count() == src.count()
