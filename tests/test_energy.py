@@ -104,3 +104,14 @@ def test_power_quantiles_rank_bound(spark):
         for q, v in ((0.5, p50), (0.95, p95)):
             ranks = [i + 1 for i, x in enumerate(xs) if abs(x - v) < 1e-9]
             assert ranks and min(abs(r - q * n) for r in ranks) <= max(1, 0.01 * n) + 1
+
+
+def test_readings_load_writes_minutes_and_review(spark):
+    import tempfile
+
+    rows = [_row(0), _row(0), _row(1, vent=2.0), _row(1, vent=4.0)]
+    root = tempfile.mkdtemp(prefix="readings-", dir="/tmp")
+    table = E.readings_load(spark, spark.createDataFrame(rows, SCHEMA), root)
+    assert table.count() == 2
+    review = spark.read.parquet(f"{root}/review").collect()
+    assert [(r.timestamp.minute, r.copies) for r in review] == [(1, 2)]
