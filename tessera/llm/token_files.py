@@ -71,13 +71,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents with their position in the whole token stream.
 
     Returns (doc_id, start, n_tokens, ids).  Positions come from the stored
-    lengths alone; a query that needs no ids doesn't read them.
+    lengths alone; a query that needs no ids doesn't read them.  Only one row for
+    each file part is sent to the tasks.
     """
     stored = spark.read.schema(STORED).parquet(path)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     parts = parts.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
-    return stored.join(parts, "part").select(
+    return stored.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 

@@ -25,10 +25,10 @@ def default_tokenizer() -> str:
 
 
 class TokenEncoder:
-    """Encodes texts with one vocabulary; keeps at most ``cached_words`` words in memory."""
+    """Encodes texts with one vocabulary; remembers the ids of recent words, at most twice ``recent_words``."""
 
-    def __init__(self, spec: str, end_id: int = 2, cached_words: int = 500_000):
-        from tokenizers import Tokenizer
+    def __init__(self, spec: str, end_id: int = 2, recent_words: int = 300_000):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(spec)
         vocabulary = self.tokenizer.get_vocab()
@@ -38,13 +38,24 @@ class TokenEncoder:
             i for token, i in vocabulary.items() if set(token.removesuffix(WORD_END)) & set(".!?")
             and not set(token.removesuffix(WORD_END)) - set(".!?\"')")), dtype=np.uint32)
         self.end = np.array([end_id], dtype="<u4").tobytes()
-        self.cached_words = cached_words
+        self.recent_words = recent_words
         self.by_word: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
         self.drops_space = self._whole("ab cd") == self._whole("ab") + self._whole(" \n cd ")
+        # The same merges without the vocabulary's own clean-up, which plain words in lower case don't need.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        letters = [chr(c) * n for c in range(33, 256) for n in (1, 2) if PLAIN_WORD.fullmatch(chr(c))]
+        self.lower_is_enough = self._whole(" ".join(letters)) == self._ids(self.merges, [w.lower() for w in letters]).tobytes()
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    @staticmethod
+    def _ids(tokenizer, words: list[str]) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text (NULL counts as empty) and the end id, as bytes."""
         if not text:
@@ -52,34 +63,28 @@ class TokenEncoder:
         if not self.drops_space:
             return self._whole(text) + self.end
         words = text.replace("\n", " ").split(" ")
+        if len(self.by_word) > self.recent_words:
+            self.by_word, self.older = {"": b""}, self.by_word
         missing = [word for word in set(words) if word not in self.by_word]
         if missing:
-            if len(self.by_word) > self.cached_words:
-                self.by_word = {"": b""}
-                missing = list(set(words))
-            self._learn(missing)
+            known = {word: self.older[word] for word in missing if word in self.older}
+            self.by_word |= known
+            self._learn({word for word in missing if word not in known})
         return b"".join(map(self.by_word.__getitem__, words)) + self.end
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Encode new words: plain ones as one text, cut again where a word's last token stands."""
-        plain, parts, other = [], [], []
-        for word in words:
-            if found := PLAIN_WORD.fullmatch(word):
-                plain.append(word)
-                parts.append(bool(found[1]) + bool(found[2]))
-            else:
-                other.append(word)
-        if plain:
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids,
-                           dtype="<u4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            last = np.cumsum(parts)
-            if len(ends) == last[-1]:
-                cuts = np.concatenate([[0], ends])[np.concatenate([[0], last])] * 4
-                data = ids.tobytes()
-                self.by_word.update((w, data[a:b]) for w, a, b in zip(plain, cuts[:-1].tolist(), cuts[1:].tolist()))
-            else:
-                other += plain
+        plain = {w: found.groups() for w in words if self.lower_is_enough and (found := PLAIN_WORD.fullmatch(w))}
+        parts = list({part for found in plain.values() for part in (found[0].lower(), found[1]) if part})
+        ids = self._ids(self.merges, parts)
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+        if len(ends) == len(parts):
+            data, cuts = ids.tobytes(), [0, *ends.tolist()]
+            by_part = {part: data[a:b] for part, a, b in zip(parts, cuts, cuts[1:])}
+            by_part[""] = b""
+            self.by_word.update((w, by_part[a.lower()] + by_part[b]) for w, (a, b) in plain.items())
+            words = words - plain.keys()
+        other = list(words)
         for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.by_word[word] = np.array(found.ids, dtype="<u4").tobytes()
 
