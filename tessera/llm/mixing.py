@@ -16,7 +16,7 @@ from tessera.session import reliable_checkpoint
 from tessera.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-HASH_BITS, LEVEL_BITS = 60, 10
+HASH_BITS, LEVEL_BITS = 60, 5
 LAST_BUCKET = 1000
 
 
@@ -69,7 +69,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
     rows = reliable_checkpoint(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS).alias("h")))
-    sources = sorted(rows.groupBy("source").agg(F.sum("size").alias("size")).collect(),
+    sources = sorted(rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect(),
                      key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in sources]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sources))], max_repeats)
@@ -83,29 +83,32 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
     named = rows.join(table, rows["source"].eqNullSafe(table["source"]))
     named = named.select("doc_id", "size", "h", "source_no", "source_size", "target", "whole", "budget")
 
-    # The documents of the bucket in which each source's budget runs out; below it all are taken.
-    inside, below = named.where("budget > 0").select("source_no", "h", "size"), {p[0]: 0 for p in plan}
-    budgets = {p[0]: p[5] for p in plan if p[5] > 0}
+    # For each source the hash range in which its budget runs out, what is left of the budget there, and its documents.
+    edges = {p[0]: (0, 1 << HASH_BITS, p[5], sources[p[0]]["n"]) for p in plan if p[5] > 0}
+    schema = "source_no int, low long, high long, left double, n long"
+
+    def within(found: dict) -> DataFrame:
+        ranges = spark.createDataFrame([(k, *v) for k, v in found.items()], schema)
+        return (named.select("source_no", "h", "size").join(ranges, "source_no")
+                .where((F.col("h") >= F.col("low")) & (F.col("h") < F.col("high"))))
+
+    running = Window.partitionBy("source_no").orderBy("bucket")
     for shift in range(HASH_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
-        running = Window.partitionBy("source_no").orderBy("bucket")
-        limits = spark.createDataFrame(list(budgets.items()), "source_no int, budget double")
-        edges = (inside.groupBy("source_no", F.shiftright("h", shift).alias("bucket"))
-                 .agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-                 .withColumn("upto", F.sum("size").over(running)).join(limits, "source_no")
-                 .where("upto > budget").groupBy("source_no")
-                 .agg(F.min(F.struct("bucket", "upto", "size", "n")).alias("edge")).select("source_no", "edge.*")
-                 .collect())
-        budgets = {r["source_no"]: budgets[r["source_no"]] - (r["upto"] - r["size"]) for r in edges}
-        below |= {r["source_no"]: r["bucket"] << shift for r in edges}
-        edge = spark.createDataFrame([(r["source_no"], r["bucket"]) for r in edges], "source_no int, bucket long")
-        inside = inside.join(edge, "source_no").where(F.shiftright("h", shift) == F.col("bucket")).drop("bucket")
-        if max((r["n"] for r in edges), default=0) <= LAST_BUCKET:
+        wide = {k: v for k, v in edges.items() if v[3] > LAST_BUCKET}
+        if not wide:
             break
-    limits = spark.createDataFrame(list(budgets.items()), "source_no int, budget double")
-    chosen = (inside.groupBy("source_no", "h").agg(F.sum("size").alias("size")).join(limits, "source_no")
+        found = (within(wide).groupBy("source_no", "left", F.shiftright("h", shift).alias("bucket"))
+                 .agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+                 .withColumn("upto", F.sum("size").over(running)).where(F.col("upto") > F.col("left"))
+                 .groupBy("source_no", "left").agg(F.min(F.struct("bucket", "upto", "size", "n")).alias("edge")))
+        edges |= {r["source_no"]: (r["edge"]["bucket"] << shift, (r["edge"]["bucket"] + 1) << shift,
+                                   r["left"] - (r["edge"]["upto"] - r["edge"]["size"]), r["edge"]["n"])
+                  for r in found.collect()}
+    chosen = (within(edges).groupBy("source_no", "h").agg(F.sum("size").alias("size"), F.first("left").alias("budget"))
               .groupBy("source_no").applyInPandas(fill_bucket, "source_no int, h long")
               .withColumn("extra", F.lit(1)))
-    starts = spark.createDataFrame(list(below.items()), "source_no int, below long")
+    starts = spark.createDataFrame([(p[0], edges[p[0]][0] if p[0] in edges else 0) for p in plan],
+                                   "source_no int, below long")
     return (named.join(starts, "source_no").join(chosen, ["source_no", "h"], "left")
             .select("doc_id", "size", "source_size", "target",
                     (F.col("whole") + F.when(F.col("h") < F.col("below"), 1).otherwise(F.coalesce("extra", F.lit(0))))

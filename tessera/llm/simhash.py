@@ -108,9 +108,9 @@ def allot(costs: list[list[float]], units: int) -> tuple[float, list[int]]:
     """Units for each part, ``units`` in all, with the least total cost; costs[i][u] is part i's with u."""
     best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
     for cost in costs:
-        best = {total: min(((best[total - u][0] + cost[u], [*best[total - u][1], u])
-                            for u in range(min(total, len(cost) - 1) + 1) if total - u in best))
-                for total in range(units + 1)}
+        more = [(total + u, value + cost[u], [*given, u])
+                for total, (value, given) in best.items() for u in range(len(cost)) if total + u <= units]
+        best = {total: min((value, given) for t, value, given in more if t == total) for total, _, _ in more}
     return best[units]
 
 
@@ -139,10 +139,11 @@ def signed(value: int) -> int:
 
 
 def near_links(prints: DataFrame, distance: int = 2) -> DataFrame:
-    """Links (a, b) that connect all fingerprints which differ in at most ``distance`` (0 to 2) bits.
+    """Links (a, b) that connect what differences of at most ``distance`` (0 to 2) bits connect.
 
-    ``prints`` has one long column, fingerprint, without repeats.  Each link is
-    real; links implied by others may be left out, connections never.
+    ``prints`` has one long column, fingerprint, without repeats.  Of fingerprints
+    connected within an index entry each is linked with one of them, so there
+    are fewer links than pairs, and the groups are the same.
     """
     n = prints.count()
     masks = [signed(m) for m in index_masks(bit_statistics(prints), n, distance)]
