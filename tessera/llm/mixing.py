@@ -63,7 +63,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
     without words, which no budget counts, are taken as often as their source's
     documents are at least.  Rows that repeat a doc_id are taken or left
     together.  Other columns of ``docs`` are ignored; an empty table gives an
-    empty result.  One row for each source reaches the driver.
+    empty result.  One row for each source reaches the driver
+    and goes to all tasks.
     """
     spark = docs.sparkSession
     rows = reliable_checkpoint(docs.select(
@@ -80,7 +81,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
         plan.append((number, source["source"], source["size"], target, whole, budget))
     table = spark.createDataFrame(plan, "source_no int, source string, source_size long, target double, whole int, "
                                         "budget double")
-    named = rows.join(table, rows["source"].eqNullSafe(table["source"]))
+    named = rows.join(F.broadcast(table), rows["source"].eqNullSafe(table["source"]))
     named = named.select("doc_id", "size", "h", "source_no", "source_size", "target", "whole", "budget")
 
     # For each source the hash range in which its budget runs out, what is left of the budget there, and its documents.
@@ -89,7 +90,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
 
     def within(found: dict) -> DataFrame:
         ranges = spark.createDataFrame([(k, *v) for k, v in found.items()], schema)
-        return (named.select("source_no", "h", "size").join(ranges, "source_no")
+        return (named.select("source_no", "h", "size").join(F.broadcast(ranges), "source_no")
                 .where((F.col("h") >= F.col("low")) & (F.col("h") < F.col("high"))))
 
     running = Window.partitionBy("source_no").orderBy("bucket")
@@ -109,7 +110,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
               .withColumn("extra", F.lit(1)))
     starts = spark.createDataFrame([(p[0], edges[p[0]][0] if p[0] in edges else 0) for p in plan],
                                    "source_no int, below long")
-    return (named.join(starts, "source_no").join(chosen, ["source_no", "h"], "left")
+    return (named.join(F.broadcast(starts), "source_no").join(chosen, ["source_no", "h"], "left")
             .select("doc_id", "size", "source_size", "target",
                     (F.col("whole") + F.when(F.col("h") < F.col("below"), 1).otherwise(F.coalesce("extra", F.lit(0))))
                     .cast("int").alias("copies")))
