@@ -5,94 +5,49 @@ Ranks solve, for every graph g with N nodes,
     rank(v) = (1 - d) / N + d * (sum over edges u->v of rank(u) * w(u, v) / out(u)
                                  + sum over nodes u without out-edges of rank(u) / N)
 
-Graphs up to ``max_dense_nodes`` nodes are solved exactly, one graph per
-group of an ``applyInPandas`` call, as the linear system (I - d M) r = b.
-Their input is the graph's aggregated edge list, whose size is bounded by
-N squared however many events produced it.  Larger graphs are solved by a
-distributed power iteration in DataFrames, all of them together, until the
-largest change of a rank falls below ``tolerance``; every iteration's ranks
-are written as a reliable checkpoint, which cuts lineage and plan growth.
+What nodes without out-edges hand on is spread like the constant term, so it
+only scales the solution: the ranks are the solution without that sum, divided
+by its total.  All graphs are iterated together in DataFrames.  Each step
+shrinks the error by the damping factor, which gives the number of steps for a
+tolerance in advance.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import reliable_checkpoint
 
-OUT_SCHEMA = "g string, node long, pagerank double"
-
-
-def _solve_dense(damping: float):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        nodes = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]))
-        n = len(nodes)
-        index = {v: i for i, v in enumerate(nodes)}
-        src = np.array([index[v] for v in pdf["src"]], dtype=np.int64)
-        dst = np.array([index[v] for v in pdf["dst"]], dtype=np.int64)
-        w = pdf["w"].to_numpy(dtype=float)
-        out = np.zeros(n)
-        np.add.at(out, src, w)
-        m = np.zeros((n, n))
-        np.add.at(m, (dst, src), w / out[src])
-        dangling = out == 0
-        m[:, dangling] = 1.0 / n
-        a = np.eye(n) - damping * m
-        r = np.linalg.solve(a, np.full(n, (1.0 - damping) / n))
-        return pd.DataFrame({"g": pdf["g"].iloc[0], "node": nodes.astype("int64"), "pagerank": r})
-    return solve
+#: Steps planned as one query; their result is stored, which keeps plans short.
+STEPS_PER_CHECKPOINT = 8
 
 
-def _iterate(edges: DataFrame, damping: float, tolerance: float, max_iterations: int) -> DataFrame:
-    nodes = edges.select("g", F.col("src").alias("node")).union(edges.select("g", F.col("dst").alias("node"))).distinct()
-    sizes = nodes.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    out = edges.groupBy("g", "src").agg(F.sum("w").alias("out"))
-    links = edges.join(out, ["g", "src"]).select("g", "src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    has_out = out.select("g", F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    base = nodes.join(sizes, "g").join(has_out, ["g", "node"], "left").select(
-        "g", "node", "n", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    base = reliable_checkpoint(base)
-    links = reliable_checkpoint(links)
-    ranks = reliable_checkpoint(base.select("g", "node", (1.0 / F.col("n")).alias("r")))
-    dangling_nodes = base.where(~F.col("has_out")).select("g", "node")
-    for i in range(max_iterations):
-        flow = links.join(ranks.withColumnRenamed("node", "src"), ["g", "src"]).groupBy(
-            "g", F.col("dst").alias("node")).agg(F.sum(F.col("r") * F.col("p")).alias("inflow"))
-        lost = ranks.join(dangling_nodes, ["g", "node"]).groupBy("g").agg(F.sum("r").alias("dangling"))
-        new = (base.join(flow, ["g", "node"], "left").join(lost, "g", "left")
-               .select("g", "node", ((1.0 - damping) / F.col("n") + damping * (
-                   F.coalesce("inflow", F.lit(0.0)) + F.coalesce("dangling", F.lit(0.0)) / F.col("n")))
-                       .alias("r")))
-        # A reliable checkpoint per iteration keeps the plan one step deep.
-        new = reliable_checkpoint(new)
-        change = new.join(ranks.withColumnRenamed("r", "old"), ["g", "node"]).agg(
-            F.max(F.abs(F.col("r") - F.col("old")))).collect()[0][0]
-        ranks = new
-        if change is not None and change < tolerance:
-            break
-    return ranks.select("g", "node", F.col("r").alias("pagerank"))
-
-
-def pagerank(edges: DataFrame, damping: float = 0.85, max_dense_nodes: int = 1500,
-             tolerance: float = 1e-13, max_iterations: int = 1000) -> DataFrame:
-    """Ranks of every node of every graph.
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """Ranks of every node of every graph, each graph's within ``tolerance`` in total.
 
     ``edges`` has columns g (graph key, string), src, dst (long) and w
     (positive weight, parallel edges allowed).  Returns (g, node, pagerank).
     """
     edges = edges.select(F.col("g").cast("string"), "src", "dst", F.col("w").cast("double"))
-    edges = edges.groupBy("g", "src", "dst").agg(F.sum("w").alias("w"))
-    ends = edges.select("g", F.col("src").alias("node")).union(edges.select("g", F.col("dst").alias("node")))
-    sizes = ends.distinct().groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    # Edges are built once and kept: the size check, the dense solves and the
-    # iteration all read them.
-    sized = reliable_checkpoint(edges.join(sizes, "g"))
-    small = sized.where(F.col("n") <= max_dense_nodes).drop("n")
-    dense = small.groupBy("g").applyInPandas(_solve_dense(damping), OUT_SCHEMA)
-    large = sized.where(F.col("n") > max_dense_nodes).drop("n")
-    if large.limit(1).count() == 0:
-        return dense
-    return dense.unionByName(_iterate(large, damping, tolerance, max_iterations))
+    edges = reliable_checkpoint(edges.groupBy("g", "src", "dst").agg(F.sum("w").alias("w")))
+    out = edges.groupBy("g", "src").agg(F.sum("w").alias("out"))
+    links = reliable_checkpoint(edges.join(out, ["g", "src"]).select(
+        "g", "src", "dst", (damping * F.col("w") / F.col("out")).alias("share")))
+    nodes = edges.select("g", F.col("src").alias("node")).union(edges.select("g", F.col("dst").alias("node"))).distinct()
+    sizes = nodes.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    base = reliable_checkpoint(nodes.join(sizes, "g").select("g", "node", ((1 - damping) / F.col("n")).alias("r")))
+
+    # A graph's ranks without the nodes' hand-on sum to 1 - damping at least, so errors grow by no more than that.
+    steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
+    ranks = base
+    for step in range(1, steps + 1):
+        flow = links.join(ranks.withColumnRenamed("node", "src"), ["g", "src"]).select(
+            "g", F.col("dst").alias("node"), (F.col("r") * F.col("share")).alias("r"))
+        ranks = base.unionByName(flow).groupBy("g", "node").agg(F.sum("r").alias("r"))
+        if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+            ranks = reliable_checkpoint(ranks)
+    totals = ranks.groupBy("g").agg(F.sum("r").alias("total"))
+    return ranks.join(totals, "g").select("g", "node", (F.col("r") / F.col("total")).alias("pagerank"))

@@ -371,18 +371,16 @@ def approx_top_words(articles: DataFrame, k: int = 10, capacity: int = 2000) ->
     """The ``k`` most frequent words from bounded-memory summaries.
 
     Every task keeps at most ``capacity`` counters; estimates are below the
-    exact counts by at most (occurrences) / (capacity + 1).  When the merged
-    summaries hold fewer than ``k`` words, every word outside them occurs at
-    most that often, so the result is filled up with such words (smallest
-    first) at an estimate of 0.
+    exact counts by at most (occurrences) / (capacity + 1).  Words outside the
+    merged summaries occur at most that often; the first ``k`` of them take part
+    at an estimate of 0, so that there are always min(k, distinct words) rows.
     """
     words = page_words(articles)
     hitters = reliable_checkpoint(heavy_hitters(words, "word", capacity))
-    if hitters.count() < k:
-        others = (words.select(F.col("word").alias("value")).distinct()
-                  .join(hitters.select("value"), "value", "left_anti")
-                  .orderBy("value").limit(k).withColumn("estimate", F.lit(0).cast("long")))
-        hitters = hitters.unionByName(others)
+    others = (words.select(F.col("word").alias("value")).distinct()
+              .join(hitters.select("value"), "value", "left_anti")
+              .orderBy("value").limit(k).withColumn("estimate", F.lit(0).cast("long")))
+    hitters = hitters.unionByName(others)
     best = top_k(hitters, [("estimate", True, True), ("value", False, True)], k)
     return best.select(F.col("value").alias("word"), F.col("estimate").alias("estimated_count"))
 

@@ -54,14 +54,23 @@ def _finite(c: str) -> Column:
 
 
 def minutes(readings: DataFrame) -> DataFrame:
-    """One row per (site, timestamp) with mean distinct values, copies and conflict."""
-    aggs = []
-    for c in MEASUREMENTS:
-        v = _finite(c)
-        aggs.append((F.sum_distinct(v) / F.count_distinct(v)).alias(c))
-    row = F.struct(*[F.col(c) for c in MEASUREMENTS])
-    return readings.groupBy("site", "timestamp").agg(
-        *aggs, F.count(F.lit(1)).alias("copies"), (F.count_distinct(row) > 1).alias("conflict"))
+    """One row per (site, timestamp) with mean distinct values, copies and conflict.
+
+    Exact repeats are removed first.  Where one or two different rows are left,
+    the mean of a value's smallest and largest is the mean of its distinct
+    values; only the rare minutes with more go through distinct aggregates.
+    """
+    rows = readings.groupBy("site", "timestamp", *MEASUREMENTS).agg(F.count(F.lit(1)).alias("copies"))
+    values = {c: _finite(c) for c in MEASUREMENTS}
+    all_minutes = rows.groupBy("site", "timestamp").agg(
+        *[((F.min(v) + F.max(v)) / 2).alias(c) for c, v in values.items()],
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("kinds"))
+    keys = all_minutes.where(F.col("kinds") > 2).select("site", "timestamp")
+    resent = rows.join(keys, ["site", "timestamp"], "left_semi").groupBy("site", "timestamp").agg(
+        *[(F.sum_distinct(v) / F.count_distinct(v)).alias(c) for c, v in values.items()],
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("kinds"))
+    return (all_minutes.where(F.col("kinds") <= 2).unionByName(resent)
+            .withColumn("conflict", F.col("kinds") > 1).drop("kinds"))
 
 
 def readings_load(spark: SparkSession, readings: DataFrame, out_root: str | None = None) -> DataFrame:
@@ -460,6 +469,43 @@ FROM {_SQL_MINUTES} m WHERE {_SQL_CONSUMPTION} IS NOT NULL GROUP BY ALL
 """
 
 
+def monthly_solar_balance(mins: DataFrame) -> DataFrame:
+    """Per site and UTC month: energy consumed, produced, self-used, exported and bought, in kWh.
+
+    Minutes with a NULL meter are left out; negative readings count as 0.
+    """
+    used = F.greatest(consumption(), F.lit(0.0))
+    made = F.greatest(F.col("power_solar_plant"), F.lit(0.0))
+    rows = mins.select("site", F.trunc(utc_date("timestamp"), "month").alias("month"), used.alias("used"),
+                       made.alias("made")).where(consumption().isNotNull() & F.col("power_solar_plant").isNotNull())
+    total = rows.groupBy("site", "month").agg(
+        F.count(F.lit(1)).alias("minutes"), (F.sum("used") / 60000).alias("used"), (F.sum("made") / 60000).alias("made"),
+        (F.sum(F.least("used", "made")) / 60000).alias("own"))
+    kwh = lambda c: F.round(c, 3)
+    return total.select(
+        "site", "month", "minutes", kwh(F.col("used")).alias("consumed_kwh"), kwh(F.col("made")).alias("produced_kwh"),
+        kwh(F.col("own")).alias("self_used_kwh"), kwh(F.col("made") - F.col("own")).alias("exported_kwh"),
+        kwh(F.col("used") - F.col("own")).alias("bought_kwh"),
+        F.when(F.col("used") > 0, 100 * F.col("own") / F.col("used")).alias("self_sufficiency_pct"))
+
+
+def monthly_solar_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_solar_balance(minutes(load_readings(spark, data_dir)))
+
+
+MONTHLY_SOLAR_BALANCE_SQL = f"""
+WITH m AS (SELECT site, CAST(date_trunc('month', timestamp) AS DATE) AS month,
+                  greatest({_SQL_CONSUMPTION}, 0) AS u, greatest(power_solar_plant, 0) AS p
+           FROM {_SQL_MINUTES} m WHERE {_SQL_CONSUMPTION} IS NOT NULL AND power_solar_plant IS NOT NULL),
+t AS (SELECT site, month, count(*) AS minutes, sum(u) / 60000 AS u, sum(p) / 60000 AS p, sum(least(u, p)) / 60000 AS o
+      FROM m GROUP BY ALL)
+SELECT site, month, minutes, round(u, 3) AS consumed_kwh, round(p, 3) AS produced_kwh, round(o, 3) AS self_used_kwh,
+       round(p - o, 3) AS exported_kwh, round(u - o, 3) AS bought_kwh,
+       CASE WHEN u > 0 THEN 100 * o / u END AS self_sufficiency_pct
+FROM t
+"""
+
+
 # ---------------------------------------------------------------------------
 # Daily load shapes
 
@@ -482,29 +528,30 @@ def daily_load_shapes(mins: DataFrame) -> DataFrame:
 
 
 def fit_load_profiles(shapes: DataFrame, k: int = 4, seed: int = 123):
-    """K-means over the day shapes (one model for all sites); no model for under two days."""
+    """K-means over the day shapes (one model for all sites), and the stored shapes.
+
+    There is nothing to cluster, and no model, where all days have one shape.
+    """
     # k-means passes over the days many times; build the shapes once.
     data = reliable_checkpoint(shapes.withColumn("features", array_to_vector("shape")))
-    n_days = data.count()
-    if n_days < 2:
+    if data.select("shape").distinct().limit(2).count() < 2:
         return None, data
-    model = KMeans(k=max(2, min(k, n_days)), seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
-    return model, data
+    return KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data), data
 
 
 def daily_load_profile_clusters(mins: DataFrame, k: int = 4, seed: int = 123) -> DataFrame:
     """Each complete day of each site with the typical load shape (cluster) it follows.
 
-    Output: site, date, cluster, daily_mean_w and distance, the Euclidean
-    distance of the day's shape to its cluster centre.
+    One k-means model serves all sites; fewer than k different shapes give
+    fewer clusters, equal shapes one with distance 0.  Output: site, date,
+    cluster, daily_mean_w and distance, the Euclidean distance of the day's
+    shape to its cluster centre.
     """
     from pyspark.ml.functions import vector_to_array
 
     model, data = fit_load_profiles(daily_load_shapes(mins), k, seed)
     if model is None:
-        # Fewer than two complete days: each is its own shape, at distance 0.
-        return data.select("site", "date", F.lit(0).alias("cluster"), "daily_mean_w",
-                           F.lit(0.0).alias("distance"))
+        return data.select("site", "date", F.lit(0).alias("cluster"), "daily_mean_w", F.lit(0.0).alias("distance"))
     centers = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
     scored = model.transform(data)
     center = F.element_at(centers, F.col("cluster") + 1)

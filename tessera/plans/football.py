@@ -76,20 +76,17 @@ def _sql_pct(num: str, den: str) -> str:
 
 
 def event_problems(events: DataFrame, tag_names: DataFrame) -> DataFrame:
-    """One row per eventId with its number of copies and its first problem.
+    """One row per eventId with all event columns, its number of copies and its first problem.
 
     Problems, first match wins: 'bad_period' (not exactly '1H' or '2H'),
     'bad_time' (below 0 or NaN), 'bad_position' (a coordinate outside
     0-100), 'unknown_tag' (a tag that is no dictionary label).
     """
-    cols = ["eventPeriod", "eventTime", "startPosition", "enPosition", "tags"]
+    cols = [c for c in events.columns if c != "eventId"]
     per_event = events.groupBy("eventId").agg(
         F.count(F.lit(1)).alias("copies"), *[F.any_value(c).alias(c) for c in cols])
-    unknown = (per_event.select("eventId", F.explode("tags").alias("tag"))
-               .where(F.col("tag").isNotNull())
-               .join(tag_names.select(F.col("label").alias("tag")), "tag", "left_anti")
-               .select("eventId").distinct()
-               .withColumn("unknown_tag", F.lit(True)))
+    # The tag dictionary does not grow with the data: one row holds it.
+    labels = tag_names.agg(F.collect_set("label").alias("labels"))
 
     def out_of_range(pos: str) -> Column:
         bad = [F.coalesce((F.col(f"{pos}.{a}") < 0) | (F.col(f"{pos}.{a}") > 100), F.lit(False))
@@ -99,23 +96,24 @@ def event_problems(events: DataFrame, tag_names: DataFrame) -> DataFrame:
     problem = (F.when(~F.coalesce(F.col("eventPeriod").isin("1H", "2H"), F.lit(False)), "bad_period")
                .when(F.coalesce((F.col("eventTime") < 0) | F.isnan("eventTime"), F.lit(False)), "bad_time")
                .when(out_of_range("startPosition") | out_of_range("enPosition"), "bad_position")
-               .when(F.coalesce(F.col("unknown_tag"), F.lit(False)), "unknown_tag"))
-    return per_event.join(unknown, "eventId", "left").select("eventId", "copies", problem.alias("problem"))
+               .when(F.size(F.array_except(F.array_compact(F.coalesce("tags", F.array().cast("array<string>"))),
+                                           F.col("labels"))) > 0, "unknown_tag"))
+    return per_event.crossJoin(F.broadcast(labels)).select("eventId", *cols, "copies", problem.alias("problem"))
 
 
 def match_events_load(spark: SparkSession, events: DataFrame, tag_names: DataFrame,
                       out_root: str | None = None) -> DataFrame:
-    """Check every distinct event and write the clean ids and the quarantine.
+    """Check every distinct event and write the clean events and the quarantine, with all their columns.
 
     One pass writes both tables, partitioned by status
     (``<root>/status=clean`` and ``<root>/status=quarantine``, a folder existing
-    when its table has rows); the checked rows are returned from them.
+    when its table has rows); eventId, copies and problem are returned from them.
     """
     root = out_root or fresh_path(spark, "match_events_load")
     checked = event_problems(events, tag_names)
     status = F.when(F.col("problem").isNull(), "clean").otherwise("quarantine")
     checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(root)
-    return spark.read.parquet(root).drop("status")
+    return spark.read.schema(checked.schema).parquet(root).select("eventId", "copies", "problem")
 
 
 def match_events_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -721,7 +719,7 @@ FROM e WHERE event = 'Pass' AND {_sql_tag('Accurate')} AND eventPlayerId <> 0 AN
 
 
 
-def player_pass_pagerank(events: DataFrame, damping: float = 0.85, max_dense_nodes: int = 1500) -> DataFrame:
+def player_pass_pagerank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of each team's players over the team's completed-pass network.
 
     One graph per (competition, team), weighted by completed passes; ranks
@@ -731,7 +729,7 @@ def player_pass_pagerank(events: DataFrame, damping: float = 0.85, max_dense_nod
     edges = pass_network_edges(events).select(
         F.to_json(F.struct("competition", "team")).alias("g"), F.col("passer").alias("src"),
         F.col("receiver").alias("dst"), F.col("passes").alias("w"))
-    ranks = pagerank(edges, damping=damping, max_dense_nodes=max_dense_nodes)
+    ranks = pagerank(edges, damping=damping)
     key = F.from_json("g", key_type)
     return ranks.select(key.competition.alias("competition"), key.team.alias("team"),
                         F.col("node").alias("playerId"), "pagerank")

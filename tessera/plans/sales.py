@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tessera.functions.calendar import in_year_range
 from tessera.functions.numeric import cents, from_cents, ratio_pct
 from tessera.operators.ranking import best_per_group, top_k, top_k_per_group
-from tessera.session import fresh_path
+from tessera.session import fresh_path, reliable_checkpoint
 from tessera.sources.sales_csv import SALES_COLUMNS, read_sales_csv
 from tessera.sources.tables import read_table
 
@@ -103,7 +103,7 @@ def game_sales_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = sales_problems(load_sales(spark, data_dir))
     root = fresh_path(spark, "game_sales_validation")
     write_validated_sales(flagged, root)
-    return spark.read.parquet(root).drop("status")
+    return spark.read.schema(flagged.schema).parquet(root).drop("status")
 
 
 GAME_SALES_VALIDATION_SQL = """
@@ -490,3 +490,42 @@ def sales_quantiles_by_genre(sales: DataFrame, accuracy: int = 10000) -> DataFra
 
 def sales_quantiles_by_genre_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_quantiles_by_genre(load_sales(spark, data_dir))
+
+
+def publisher_name_merge(sales: DataFrame, mapping_path: str) -> DataFrame:
+    """Publishers whose names differ only in case or outer spaces, as one, with their totals.
+
+    Writes the mapping (variant, publisher) from stored to merged names to
+    ``mapping_path``.  Returns publisher, the spelling most of its rows have
+    without outer spaces (ties to the smallest), variants, releases and
+    global_total.  Rows are first reduced to one for each stored name, so a hot
+    publisher costs no more than any other.
+    """
+    stored = (sales.where(F.col("publisher").isNotNull()).groupBy(F.col("publisher").alias("variant"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(global_cents()).alias("cents"))
+              .select("variant", "n", "cents", F.trim("variant").alias("spelling"),
+                      F.lower(F.trim("variant")).alias("key")))
+    spellings = stored.groupBy("key", "spelling").agg(
+        F.sum("n").alias("n"), F.sum("cents").alias("cents"), F.collect_list("variant").alias("variants"))
+    merged = reliable_checkpoint(spellings.groupBy("key").agg(
+        F.min(F.struct((-F.col("n")).alias("n"), "spelling"))["spelling"].alias("publisher"),
+        F.array_sort(F.flatten(F.collect_list("variants"))).alias("variants"), F.sum("n").alias("releases"),
+        from_cents(F.sum("cents")).alias("global_total")).drop("key"))
+    merged.select(F.explode("variants").alias("variant"), "publisher").write.parquet(mapping_path)
+    return merged
+
+
+def publisher_name_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publisher_name_merge(load_sales(spark, data_dir), fresh_path(spark, "publisher-names"))
+
+
+PUBLISHER_NAME_MERGE_SQL = f"""
+WITH spellings AS (
+  SELECT lower(trim(publisher)) AS key, trim(publisher) AS spelling, count(*) AS n
+  FROM game_sales WHERE publisher IS NOT NULL GROUP BY ALL),
+named AS (
+  SELECT key, arg_min(spelling, (-n, spelling)) AS publisher FROM spellings GROUP BY key)
+SELECT named.publisher, list_sort(list(DISTINCT s.publisher)) AS variants, count(*) AS releases,
+       sum({_GLOBAL}) / 100.0 AS global_total
+FROM game_sales s JOIN named ON lower(trim(s.publisher)) = named.key GROUP BY named.key, named.publisher
+"""

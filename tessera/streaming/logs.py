@@ -37,9 +37,9 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         rows = df.select(*self.schema.fieldNames())
         if self.partition_by:
-            # One task per inner partition writes its folder, instead of every task
-            # writing a small file into every folder.
-            rows = rows.repartition(self.partition_by)
+            # Few tasks write a small inner partition, and adaptive execution splits a
+            # large one over as many tasks as its size needs.
+            rows = rows.hint("rebalance", self.partition_by)
         # Static overwrite replaces the whole batch folder and leaves the _SUCCESS marker.
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if self.partition_by:

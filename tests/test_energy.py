@@ -32,6 +32,7 @@ ORACLES = [
     (E.ev_charging_sessions_job, E.EV_CHARGING_SESSIONS_SQL),
     (E.temperature_power_correlation_job, E.TEMPERATURE_POWER_CORRELATION_SQL),
     (_on_minutes(E.quarter_hour_power), E.QUARTER_HOUR_POWER_SQL),
+    (E.monthly_solar_balance_job, E.MONTHLY_SOLAR_BALANCE_SQL),
 ]
 
 
@@ -61,6 +62,12 @@ def test_minute_reduction_and_conflicts(spark):
     assert got == {0: (1.0, 2, False), 1: (3.0, 3, True), 2: (None, 1, False)}
 
 
+def test_a_single_complete_day_is_its_own_shape(spark):
+    rows = [_row(60 + 60 * h, vent=1.0 + h) for h in range(24)]
+    days = E.daily_load_profile_clusters(E.minutes(spark.createDataFrame(rows, SCHEMA))).collect()
+    assert [(d.cluster, round(d.distance, 9)) for d in days] == [(0, 0.0)]
+
+
 def test_charging_sessions_cross_midnight_and_gaps(spark):
     # Minutes 58..62 charge across midnight; minute 64 after a missing minute 63.
     rows = [_row(m, ev=1200.0) for m in (58, 59, 60, 61, 62, 64)] + [_row(65, ev=0.0), _row(57)]

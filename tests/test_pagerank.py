@@ -1,4 +1,4 @@
-"""PageRank: exact dense solve, distributed iteration and a direct power iteration agree."""
+"""PageRank: the distributed iteration agrees with a direct power iteration."""
 
 from __future__ import annotations
 
@@ -36,26 +36,14 @@ def _graphs():
     return rows
 
 
-def test_dense_solve_matches_power_iteration(spark):
+def test_ranks_match_power_iteration(spark):
     rows = _graphs()
     edges = spark.createDataFrame(rows, "g string, src long, dst long, w double")
-    dense = {(r.g, r.node): r.pagerank for r in pagerank(edges).collect()}
+    ranks = {(r.g, r.node): r.pagerank for r in pagerank(edges).collect()}
     for g in ("a", "b"):
         want = _power_iteration([(s, d, w) for gg, s, d, w in rows if gg == g])
         for node, value in want.items():
-            assert abs(dense[(g, node)] - value) < 1e-10
-
-
-def test_distributed_iteration_matches_dense_solve(spark):
-    rows = [r for r in _graphs() if r[0] == "b"]
-    edges = spark.createDataFrame(rows, "g string, src long, dst long, w double")
-    dense = {(r.g, r.node): r.pagerank for r in pagerank(edges).collect()}
-    iterative = {(r.g, r.node): r.pagerank for r in pagerank(edges, max_dense_nodes=0, tolerance=1e-12).collect()}
-    assert dense.keys() == iterative.keys()
-    for g in ("b",):
-        want = _power_iteration([(s, d, w) for gg, s, d, w in rows if gg == g])
-        for key, value in dense.items():
-            assert abs(iterative[key] - value) < 1e-10
+            assert abs(ranks[(g, node)] - value) < 1e-9
 
 
 def test_team_ranks_sum_to_one(spark):

@@ -27,6 +27,7 @@ ORACLES = [
     (S.multi_platform_titles_job, S.MULTI_PLATFORM_TITLES_SQL),
     (S.publisher_cumulative_sales_job, S.PUBLISHER_CUMULATIVE_SALES_SQL),
     (S.publisher_sales_yoy_change_job, S.PUBLISHER_SALES_YOY_CHANGE_SQL),
+    (S.publisher_name_merge_job, S.PUBLISHER_NAME_MERGE_SQL),
 ]
 
 
@@ -137,3 +138,18 @@ def test_validation_flags(spark):
     got = {r.title: r.problem for r in S.sales_problems(sales).collect()}
     assert got == {"a": "negative_sales", "b": "negative_sales", "c": "no_sales",
                    "d": "no_release_date", "e": None}
+
+
+def test_publisher_names_merge_by_hand(spark, tmp_path):
+    rows = [("t", "c", "g", name, "d", 1.0, None, None, 0.25, None)
+            for name in ["Acme", " acme", "ACME ", "ACME", "Bolt", "bolt", None]]
+    path = str(tmp_path / "names")
+    merged = S.publisher_name_merge(spark.createDataFrame(rows, SALES_SCHEMA), path)
+    assert_same_rows(spark_rows(merged), [("ACME", [" acme", "ACME", "ACME ", "Acme"], 4, 5.0),
+                                          ("Bolt", ["Bolt", "bolt"], 2, 2.5)])
+    assert spark.read.parquet(path).count() == 6
+
+
+def test_validation_accepts_a_table_without_rows(spark, tmp_path):
+    spark.createDataFrame([], SALES_SCHEMA).write.parquet(str(tmp_path / "game_sales.parquet"))
+    assert S.game_sales_validation_job(spark, str(tmp_path)).collect() == []

@@ -11,6 +11,7 @@ from tessera.plans import articles as A
 from tessera.plans import energy as E
 from tessera.plans import football as FB
 from tessera.streaming import energy_windows, goal_tally, word_counts
+from tessera.streaming.logs import BatchLog
 
 from .compare import assert_same_rows, duck_rows, spark_rows
 from .conftest import data_dir, duck
@@ -94,3 +95,16 @@ def test_energy_streams_in_batches_and_after_restart(spark, kind):
 def test_stream_jobs_match_sql(spark, job, sql):
     d = data_dir("sf0.01")
     assert_same_rows(spark_rows(job(spark, d)), duck_rows(duck(d), sql), rel=1e-7)
+
+
+def test_a_hot_partition_value_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(400_000).selectExpr("id", "uuid() AS word", "0 AS bucket")
+    log = BatchLog(spark, str(tmp_path / "log"), rows.schema, partition_by="bucket")
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    try:
+        log.write(rows, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    assert len(list((tmp_path / "log" / "batch=0" / "bucket=0").glob("*.parquet"))) > 1
+    assert log.read().count() == 400_000
