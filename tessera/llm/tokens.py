@@ -65,11 +65,11 @@ class TokenEncoder:
         words = text.replace("\n", " ").split(" ")
         if len(self.by_word) > self.recent_words:
             self.by_word, self.older = {"": b""}, self.by_word
-        missing = [word for word in set(words) if word not in self.by_word]
+        missing = set(words).difference(self.by_word)
         if missing:
-            known = {word: self.older[word] for word in missing if word in self.older}
-            self.by_word |= known
-            self._learn({word for word in missing if word not in known})
+            new = missing.difference(self.older)
+            self.by_word.update((word, self.older[word]) for word in missing - new)
+            self._learn(new)
         return b"".join(map(self.by_word.__getitem__, words)) + self.end
 
     def _learn(self, words: set[str]) -> None:

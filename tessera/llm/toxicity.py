@@ -76,7 +76,7 @@ class ToxicityModel:
             return 0.0
         if len(self.by_word) > 500_000:
             self.by_word.clear()
-        self.by_word |= {word: self.word(word) for word in set(words) if word not in self.by_word}
+        self.by_word.update((word, self.word(word)) for word in set(words).difference(self.by_word))
         return math.fsum(map(self.by_word.__getitem__, words)) / len(words)
 
     def score(self, text: str | None) -> float:
