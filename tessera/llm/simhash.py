@@ -16,7 +16,7 @@ fingerprints can share such a value.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,14 @@ CROWD = 1000
 ENTRY_COST = 4
 
 
+def count_ones(hashes: np.ndarray) -> np.ndarray:
+    """How many of the hashes have each of the 64 bits set."""
+    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, BITS)
+    whole = len(bits) // 255 * 255  # 255 rows add up within a byte
+    return (bits[:whole].reshape(-1, 255, BITS).sum(axis=1, dtype=np.uint8).sum(axis=0, dtype=np.int64)
+            + bits[whole:].sum(axis=0, dtype=np.int64))
+
+
 def fingerprint(text: str | None, shingle: int = 3) -> int:
     """SimHash of a text's word shingles, as an unsigned 64-bit integer.
 
@@ -44,17 +52,10 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     words = (text or "").encode().lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words])
     width = min(shingle, len(words))
-    starts = np.concatenate([[0], ends[:len(words) - width]]).tolist()
-    stops = (ends[width - 1:] - 1).tolist()
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], 42) for a, b in zip(starts, stops)], dtype="<u8")
-    ones = np.zeros(BITS, dtype=np.int64)
-    for at in range(0, len(hashes), 1 << 16):
-        part = hashes[at:at + (1 << 16)].view(np.uint8).reshape(-1, 8)
-        ones += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    shingles = map(b" ".join, zip(*[words[i:] for i in range(width)]))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), dtype="<u8", count=len(words) - width + 1)
+    ones = sum(count_ones(hashes[at:at + (1 << 16)]) for at in range(0, len(hashes), 1 << 16))
     return int.from_bytes(np.packbits(ones * 2 > len(hashes), bitorder="little").tobytes(), "little")
 
 
