@@ -298,12 +298,14 @@ def rolling_hour_power(mins: DataFrame) -> DataFrame:
         F.col("consumption").isNotNull())
     micros = F.unix_micros("timestamp")
     rows = rows.withColumns({"us": micros, "day": F.floor(micros / MICROS_PER_DAY)})
-    own = rows.withColumn("ctx", F.lit(False))
     late = F.pmod(F.col("us"), F.lit(MICROS_PER_DAY)) >= MICROS_PER_DAY - 60 * MICROS_PER_MINUTE
-    ctx = rows.where(late).withColumns({"day": F.col("day") + 1, "ctx": F.lit(True)})
+    own, next_day = F.struct("day", F.lit(False).alias("ctx")), F.struct((F.col("day") + 1).alias("day"),
+                                                                         F.lit(True).alias("ctx"))
+    rows = rows.select("site", "timestamp", "consumption", "us",
+                       F.inline(F.when(late, F.array(own, next_day)).otherwise(F.array(own))))
     w = (Window.partitionBy("site", "day").orderBy("us")
          .rangeBetween(-(60 * MICROS_PER_MINUTE - 1), 0))
-    out = own.unionByName(ctx).select(
+    out = rows.select(
         "site", "timestamp", "consumption", "ctx",
         F.count("consumption").over(w).cast("int").alias("window_minutes"),
         F.avg("consumption").over(w).alias("rolling_mean"))
@@ -324,28 +326,24 @@ FROM c WINDOW w AS (PARTITION BY site ORDER BY timestamp
 """
 
 
-def _previous_in_site(rows: DataFrame) -> DataFrame:
-    """Each row's previous timestamp in its site, computed per (site, day).
+def missing_minute_gaps(readings: DataFrame) -> DataFrame:
+    """Runs of missing minutes between consecutive minutes of each site.
 
-    Inside a day the previous row comes from a window over that day; for the
-    first row of a day it is the last row of the latest earlier day, taken
-    from one summary row per (site, day).
+    Gaps inside a (site, day) come from a window over that day.  One summary
+    row per site and day carries them on, at most 720, and adds the gap since
+    the site's latest earlier day.
     """
     us = F.unix_micros("timestamp")
-    rows = rows.withColumns({"us": us, "day": F.floor(us / MICROS_PER_DAY)})
-    day_w = Window.partitionBy("site", "day").orderBy("us")
-    rows = rows.withColumn("prev_us", F.lag("us").over(day_w))
-    days = rows.groupBy("site", "day").agg(F.max("us").alias("last_us"))
-    days = days.withColumn("before_us", F.lag("last_us").over(Window.partitionBy("site").orderBy("day")))
-    firsts = rows.where(F.col("prev_us").isNull()).join(days.select("site", "day", "before_us"), ["site", "day"])
-    firsts = firsts.withColumn("prev_us", F.col("before_us")).drop("before_us")
-    return rows.where(F.col("prev_us").isNotNull()).unionByName(firsts)
-
-
-def missing_minute_gaps(mins: DataFrame) -> DataFrame:
-    """Runs of missing minutes between consecutive minutes of each site."""
-    rows = _previous_in_site(mins.select("site", "timestamp"))
-    gaps = rows.where(F.col("us") - F.col("prev_us") > MICROS_PER_MINUTE)
+    rows = readings.select("site", "timestamp").distinct().select(
+        "site", us.alias("us"), F.floor(us / MICROS_PER_DAY).alias("day"))
+    rows = rows.withColumn("prev_us", F.lag("us").over(Window.partitionBy("site", "day").orderBy("us")))
+    far = F.col("us") - F.col("prev_us") > MICROS_PER_MINUTE
+    days = rows.groupBy("site", "day").agg(
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"),
+        F.collect_list(F.when(far, F.struct("prev_us", "us"))).alias("inside"))
+    before = F.lag("last_us").over(Window.partitionBy("site").orderBy("day"))
+    edge = F.array(F.struct(before.alias("prev_us"), F.col("first_us").alias("us")))
+    gaps = days.select("site", F.concat("inside", edge).alias("gaps")).select("site", F.inline("gaps")).where(far)
     return gaps.select(
         "site", F.timestamp_micros(F.col("prev_us") + MICROS_PER_MINUTE).alias("gap_start"),
         F.timestamp_micros(F.col("us") - MICROS_PER_MINUTE).alias("gap_end"),
@@ -353,7 +351,7 @@ def missing_minute_gaps(mins: DataFrame) -> DataFrame:
 
 
 def missing_minute_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return missing_minute_gaps(minutes(load_readings(spark, data_dir)))
+    return missing_minute_gaps(load_readings(spark, data_dir))
 
 
 MISSING_MINUTE_GAPS_SQL = """
@@ -365,36 +363,35 @@ FROM p WHERE epoch_us(timestamp) - epoch_us(prev) > 60000000
 """
 
 
+def _run_start(start: str, window) -> Column:
+    """Start of the run a row belongs to; a row one minute after ``_before`` continues the run."""
+    follows = F.col("_before") + MICROS_PER_MINUTE == F.col(start)
+    return F.max(F.when(follows, None).otherwise(F.col(start))).over(window)
+
+
 def ev_charging_sessions(mins: DataFrame) -> DataFrame:
     """Charging sessions: runs of consecutive minutes with charging power above 0.
 
-    A charging minute starts a session unless the minute before is also a
-    charging minute (an anti-join on the shifted minute).  Every charging
-    minute then belongs to the latest start at or before it: a running max
-    inside its (site, day) window, or the last start of earlier days taken
-    from per-day summaries.  Sessions are aggregated by (site, start).
+    Runs are found inside each (site, day) and reduced to one row; runs that
+    meet at midnight are then joined, which takes one short row per run.
     """
-    charging = mins.where(F.col("power_ev_charging") > 0).select(
-        "site", "timestamp", F.col("power_ev_charging").alias("p"))
-    before = charging.select("site", (F.col("timestamp") + F.expr("INTERVAL 1 MINUTE")).alias("timestamp"))
-    starts = charging.join(before, ["site", "timestamp"], "left_anti").select(
-        "site", "timestamp", F.lit(True).alias("is_start"))
-    rows = charging.join(starts, ["site", "timestamp"], "left")
     us = F.unix_micros("timestamp")
-    rows = rows.withColumns({"us": us, "day": F.floor(us / MICROS_PER_DAY)})
-    start_us = F.when(F.col("is_start"), F.col("us"))
-    day_w = Window.partitionBy("site", "day").orderBy("us").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("start_us", F.max(start_us).over(day_w))
-    days = rows.groupBy("site", "day").agg(F.max(start_us).alias("last_start"))
-    days = days.withColumn("carried", F.max("last_start").over(
-        Window.partitionBy("site").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)))
-    rows = rows.join(days.select("site", "day", "carried"), ["site", "day"], "left")
-    rows = rows.withColumn("session", F.coalesce("start_us", "carried"))
-    out = rows.groupBy("site", "session").agg(
-        F.max("timestamp").alias("end_time"), F.count(F.lit(1)).alias("minutes"),
-        (F.sum("p") / 60.0 / 1000.0).alias("energy_kwh"), F.max("p").alias("peak_w"))
-    return out.select("site", F.timestamp_micros("session").alias("start_time"), "end_time", "minutes",
-                      "energy_kwh", "peak_w")
+    rows = mins.where(F.col("power_ev_charging") > 0).select(
+        "site", F.col("power_ev_charging").alias("p"), us.alias("us"), F.floor(us / MICROS_PER_DAY).alias("day"))
+    in_day = Window.partitionBy("site", "day").orderBy("us")
+    runs = (rows.withColumn("_before", F.lag("us").over(in_day))
+            .withColumn("start_us", _run_start("us", in_day))
+            .groupBy("site", "day", "start_us")
+            .agg(F.max("us").alias("end_us"), F.count(F.lit(1)).alias("n"), F.sum("p").alias("p"),
+                 F.max("p").alias("peak_w")))
+    in_site = Window.partitionBy("site").orderBy("start_us")
+    out = (runs.withColumn("_before", F.lag("end_us").over(in_site))
+           .withColumn("session", _run_start("start_us", in_site))
+           .groupBy("site", "session")
+           .agg(F.max("end_us").alias("end_us"), F.sum("n").alias("minutes"),
+                (F.sum("p") / 60.0 / 1000.0).alias("energy_kwh"), F.max("peak_w").alias("peak_w")))
+    return out.select("site", F.timestamp_micros("session").alias("start_time"),
+                      F.timestamp_micros("end_us").alias("end_time"), "minutes", "energy_kwh", "peak_w")
 
 
 def ev_charging_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -242,17 +242,19 @@ def credited_team() -> Column:
 def match_scores(events: DataFrame) -> DataFrame:
     """Final score of every match present, own goals counting for the opponent.
 
-    One aggregation per match: the goal counts are distinct counts of goal
-    event ids, which also removes copies, so goalless matches keep a row.
+    A first aggregate keeps one row per goal and one for all other events of a
+    match, so copies of a goal count once and little is shuffled.
     """
     goal = is_goal("tags")
     team = credited_team()
-    home = F.when(goal & (team == F.col("homeTeam")), F.col("eventId"))
-    away = F.when(goal & (team == F.col("awayTeam")), F.col("eventId"))
-    return events.groupBy("matchId").agg(
-        F.min("competition").alias("competition"), F.min("season").alias("season"),
-        F.min("homeTeam").alias("homeTeam"), F.min("awayTeam").alias("awayTeam"),
-        F.count_distinct(home).alias("home_goals"), F.count_distinct(away).alias("away_goals"))
+    side = F.when(goal & (team == F.col("homeTeam")), "home").when(goal & (team == F.col("awayTeam")), "away")
+    names = ["competition", "season", "homeTeam", "awayTeam"]
+    goals = (events.withColumn("side", side)
+             .groupBy("matchId", "side", F.when(F.col("side").isNotNull(), F.col("eventId")).alias("goal"))
+             .agg(*[F.min(c).alias(c) for c in names]))
+    return goals.groupBy("matchId").agg(
+        *[F.min(c).alias(c) for c in names],
+        *[F.count(F.when(F.col("side") == s, F.col("goal"))).alias(f"{s}_goals") for s in ("home", "away")])
 
 
 def match_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,18 +186,19 @@ def top_publisher_yearly_sales(sales: DataFrame, region: str = "jp_sales", years
                                console: str = "PS2", zero_fill_console: bool = False) -> DataFrame:
     """Yearly regional, global and one-console totals of the top publisher.
 
-    The publisher is :func:`top_japan_publisher`'s; it is kept in the plan as
-    a one-row broadcast semi-join rather than collected to the driver, so a
-    NULL or missing winner gives an empty result.  ``ps2_total`` is NULL in a
-    year without a row of that console, or 0 with ``zero_fill_console``.
+    The publisher is chosen as in :func:`top_japan_publisher`, from the same
+    yearly totals that the report shows, so the sales are read once.  A NULL or
+    missing winner gives an empty result.  ``ps2_total`` is NULL in a year
+    without a row of that console, or 0 with ``zero_fill_console``.
     """
-    in_range = released_in(sales, years)
-    winner = top_japan_publisher(sales, region, years).select("publisher")
-    rows = in_range.join(F.broadcast(winner), "publisher", "left_semi")
     g = global_cents()
-    out = (rows.groupBy(F.year("release_date").alias("year"))
-           .agg(F.sum(cents(region)).alias("r"), F.sum(g).alias("g"),
-                F.sum(F.when(F.col("console") == console, g)).alias("c")))
+    yearly = (released_in(sales, years).groupBy("publisher", F.year("release_date").alias("year"))
+              .agg(F.sum(cents(region)).alias("r"), F.sum(g).alias("g"),
+                   F.sum(F.when(F.col("console") == console, g)).alias("c")))
+    totals = yearly.groupBy("publisher").agg(F.sum("r").alias("total_cents"),
+                                             F.collect_list(F.struct("year", "r", "g", "c")).alias("years"))
+    winner = top_k(totals, [("total_cents", True, True), ("publisher", False, True)], 1)
+    out = winner.where(F.col("publisher").isNotNull()).select(F.inline("years"))
     console_total = F.coalesce("c", F.lit(0)) if zero_fill_console else F.col("c")
     return (out.select("year", from_cents("r").alias("japan_total"), from_cents("g").alias("global_total"),
                        from_cents(console_total).alias("ps2_total"))

@@ -9,10 +9,12 @@ test session.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -100,23 +102,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short hash of a path and the total size and newest change time under it.
+    """A short hash of a path and its files' number, total size and newest change time.
 
     Lets a saved artefact (such as a model) be found again for the same
     input and not for changed input.
     """
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hadoop_path)
-    newest = 0
-    files = fs.listFiles(hadoop_path, True)
-    while files.hasNext():
-        newest = max(newest, files.next().getModificationTime())
-    key = f"{fs.makeQualified(hadoop_path).toString()}|{summary.getLength()}|{newest}"
-    return hashlib.sha1(key.encode()).hexdigest()[:16]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .agg(F.count("*"), F.sum("length"), F.max(F.unix_micros("modificationTime"))).first())
+    return hashlib.sha1(f"{path}|{files[0]}|{files[1]}|{files[2]}".encode()).hexdigest()[:16]
 
 
 def reliable_checkpoint(df):

@@ -5,12 +5,10 @@ seen for it, however many times and however late the minute is sent.  Each
 micro-batch turns its rows into distinct (site, timestamp, measurement,
 value) rows, combined map-side so a minute sent many times is reduced
 before any shuffle, plus one presence row per minute so minutes whose
-values are all missing still count.  Values already in the table of
-distinct values are dropped; the new ones are added, and only the windows
-(or days) their minutes fall in are recomputed.  Values and recomputed
-rows are logged per batch, partitioned by UTC month, so a batch reads only
-the months it touches; the current table holds, per key, the row of the
-latest batch that recomputed it.  Each batch writes only its own folders.
+values are all missing still count.  Values already logged are dropped and
+the new ones added to the log, which is partitioned by UTC day.  The days a
+batch touches are then computed anew from their logged values and replace
+their partitions of the result table, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from pyspark.sql import types as T
 from tessera.functions.calendar import floor_to_seconds, utc_date
 from tessera.plans.energy import (DAILY_ENERGY_BY_METER_SQL, MEASUREMENTS, QUARTER_HOUR_POWER_SQL, consumption,
                                   daily_energy_by_meter)
-from tessera.session import fresh_path
+from tessera.session import fresh_path, path_exists
 from tessera.sources.tables import table_path
 from tessera.streaming.logs import BatchLog
 from tessera.streaming.runner import read_stream, run_to_end
@@ -31,7 +29,7 @@ PRESENT = "_present"
 
 VALUES_SCHEMA = T.StructType([
     T.StructField("site", T.StringType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("m", T.StringType()), T.StructField("v", T.DoubleType()), T.StructField("month", T.DateType()),
+    T.StructField("m", T.StringType()), T.StructField("v", T.DoubleType()), T.StructField("day", T.DateType()),
 ])
 
 WINDOW_SCHEMA = T.StructType([
@@ -62,42 +60,26 @@ def minute_table(values: DataFrame) -> DataFrame:
     return values.groupBy("site", "timestamp").agg(*aggs)
 
 
-def _latest_rows(log: BatchLog, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Per key, the row logged by the latest batch."""
-    rows = log.read()
-    cols = [c for c in schema.fieldNames()]
-    best = F.max_by(F.struct(*cols), F.col("batch")).alias("r")
-    return rows.groupBy(*keys).agg(best).select(*[F.col(f"r.{c}").alias(c) for c in cols])
-
-
-def _run(spark: SparkSession, source: str, state_root: str, key: Column, key_name: str, compute,
-         schema: T.StructType, max_files_per_trigger: int | None) -> DataFrame:
-    values = BatchLog(spark, f"{state_root}/values", VALUES_SCHEMA, partition_by="month")
-    result_schema = T.StructType(list(schema.fields) + [T.StructField("month", T.DateType())])
-    result = BatchLog(spark, f"{state_root}/result", result_schema, partition_by="month")
-    value_keys = ["site", "timestamp", "m", "v"]
+def _run(spark: SparkSession, source: str, state_root: str, start: str, compute, schema: T.StructType,
+         max_files_per_trigger: int | None) -> DataFrame:
+    values = BatchLog(spark, f"{state_root}/values", VALUES_SCHEMA, partition_by="day")
+    result = f"{state_root}/result"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        mine = measurement_values(batch).withColumn("month", _month_of(F.col("timestamp"))).persist()
-        months = [r["month"] for r in mine.select("month").distinct().collect()]
-        seen = values.read(below=batch_id).where(F.col("month").isin(months))
-        new_values = mine.join(seen.select(*value_keys), value_keys, "left_anti")
-        values.write(new_values, batch_id)
-        stored = values.read(below=batch_id + 1).where(F.col("month").isin(months)).drop("batch")
-        keys = values.read(below=batch_id + 1).where(F.col("batch") == batch_id).select(
-            "site", key.alias(key_name)).distinct()
-        affected = stored.withColumn(key_name, key).join(keys, ["site", key_name], "left_semi").drop(key_name)
-        fresh = compute(minute_table(affected.drop("month")))
-        result.write(fresh.withColumn("month", _month_of(F.col(key_name), key_name == "date")), batch_id)
+        mine = measurement_values(batch).withColumn("day", utc_date("timestamp")).persist()
+        touched = F.col("day").isin([r["day"] for r in mine.select("day").distinct().collect()])
+        seen = values.read(below=batch_id).where(touched)
+        values.write(mine.join(seen, ["day", "site", "timestamp", "m", "v"], "left_anti"), batch_id)
+        stored = values.read(below=batch_id + 1).where(touched)
+        fresh = compute(minute_table(stored)).withColumn("day", F.col("date") if start == "date" else utc_date(start))
+        (fresh.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(result))
         mine.unpersist()
 
     run_to_end(read_stream(spark, source, max_files_per_trigger), merge, f"{state_root}/checkpoint")
-    return _latest_rows(result, ["site", key_name], schema)
-
-
-def _month_of(c: Column, is_date: bool = False) -> Column:
-    """First day of the UTC month of a timestamp (or of a date)."""
-    return F.trunc(c if is_date else utc_date(c), "month")
+    if not path_exists(spark, result):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(result).select(*schema.fieldNames())
 
 
 def quarter_hours(mins: DataFrame) -> DataFrame:
@@ -110,8 +92,7 @@ def quarter_hours(mins: DataFrame) -> DataFrame:
 def streaming_quarter_hour_power(spark: SparkSession, source: str, state_root: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream and return the quarter-hour consumption table."""
-    return _run(spark, source, state_root, floor_to_seconds("timestamp", 900), "window_start",
-                quarter_hours, WINDOW_SCHEMA, max_files_per_trigger)
+    return _run(spark, source, state_root, "window_start", quarter_hours, WINDOW_SCHEMA, max_files_per_trigger)
 
 
 def streaming_quarter_hour_power_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +102,8 @@ def streaming_quarter_hour_power_job(spark: SparkSession, data_dir: str) -> Data
 def streaming_daily_site_energy(spark: SparkSession, source: str, state_root: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream and return the daily energy table (upserted by site and day)."""
-    return _run(spark, source, state_root, utc_date("timestamp"), "date", daily_energy_by_meter,
-                DAY_SCHEMA, max_files_per_trigger)
+    return _run(spark, source, state_root, "date", daily_energy_by_meter, DAY_SCHEMA,
+                max_files_per_trigger)
 
 
 def streaming_daily_site_energy_job(spark: SparkSession, data_dir: str) -> DataFrame:

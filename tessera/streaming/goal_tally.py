@@ -4,10 +4,11 @@ Every micro-batch reduces its own rows first: goal events to one row per
 ``eventId`` and all events to one row per match, both combined map-side, so
 a hot match or an event copied many times costs no more than others.  Goal
 ids already counted by earlier batches are dropped (an anti-join with the
-log of counted ids, which holds goals only, a small share of all events); the batch then logs its new goal ids and its tally
-increments, including a 0 for both teams of every match it saw.  The tally
-is the sum of all increments.  Each batch writes only its own log folder,
-so a replayed batch replaces its own rows and nothing counts twice.
+log of counted ids, which holds goals only, a small share of all events).
+The batch then stores the new tally: the one of the batch before it, plus its
+new goals and a 0 for both teams of every match it saw.  Each batch writes only
+its own folders, so a replayed batch replaces its own rows and nothing counts
+twice; the newest folder below ``tally`` is the result table.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def match_rows(events: DataFrame) -> DataFrame:
 
 
 def current_tally(increments: DataFrame) -> DataFrame:
-    """The tally: all increments summed per (matchId, team)."""
+    """The goals summed per (matchId, team)."""
     return increments.groupBy("matchId", "team").agg(F.sum("goals").alias("goals"))
 
 
@@ -57,23 +58,24 @@ def streaming_match_goal_tally(spark: SparkSession, source: str, state_root: str
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over ``source`` and return the current tally."""
     counted = BatchLog(spark, f"{state_root}/counted_goals", COUNTED_SCHEMA)
-    increments = BatchLog(spark, f"{state_root}/increments", TALLY_SCHEMA)
+    tally = BatchLog(spark, f"{state_root}/tally", TALLY_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         goals = (batch.where(is_goal("tags"))
-                 .select("eventId", "matchId", "homeTeam", "awayTeam", "eventTeam", "tags")
                  .dropDuplicates(["eventId"]))
         seen = counted.read(below=batch_id).select("eventId")
         new_goals = goals.join(seen, "eventId", "left_anti").persist()
         counted.write(new_goals.select("eventId"), batch_id)
-        delta = current_tally(goal_rows(new_goals).unionByName(match_rows(batch)))
-        increments.write(delta, batch_id)
+        tally.write(current_tally(tally.latest(below=batch_id).unionByName(goal_rows(new_goals))
+                                  .unionByName(match_rows(batch))), batch_id)
         new_goals.unpersist()
         batch.unpersist()
 
-    run_to_end(read_stream(spark, source, max_files_per_trigger), merge, f"{state_root}/checkpoint")
-    return current_tally(increments.read().drop("batch"))
+    events = read_stream(spark, source, max_files_per_trigger).select(
+        "eventId", "matchId", "homeTeam", "awayTeam", "eventTeam", "tags")
+    run_to_end(events, merge, f"{state_root}/checkpoint")
+    return tally.latest()
 
 
 def streaming_match_goal_tally_job(spark: SparkSession, data_dir: str) -> DataFrame:

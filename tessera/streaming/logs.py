@@ -55,6 +55,12 @@ class BatchLog:
         return (self.spark.read.schema(full).option("basePath", self.root)
                 .parquet(*[self.path(b) for b in ids]))
 
+    def latest(self, below: int | None = None) -> DataFrame:
+        """Rows of the newest complete batch only, for tables that each batch stores whole."""
+        ids = self.batches(below)[-1:]
+        return (self.spark.read.schema(self.schema).parquet(self.path(ids[0])) if ids
+                else self.spark.createDataFrame([], self.schema))
+
 
 def bucket_of(key, buckets: int = 16):
     """A stable hash bucket of a key column, for partitioning logs by key."""

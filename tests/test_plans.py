@@ -48,3 +48,18 @@ def test_only_bounded_broadcast_is_hinted(spark):
     df = S.top_publisher_yearly_sales_job(spark, data_dir("sf0.001"))
     logical = df._jdf.queryExecution().analyzed().toString()
     assert logical.count("broadcast") <= 1
+
+
+@pytest.mark.parametrize("job", [S.top_publisher_yearly_sales_job, FB.match_scores_job, E.missing_minute_gaps_job],
+                         ids=lambda j: j.__name__)
+def test_large_table_is_read_once(spark, job):
+    assert scans(job(spark, data_dir("sf0.001"))) == 1
+
+
+@pytest.mark.parametrize("job", [E.ev_charging_sessions, E.rolling_hour_power], ids=lambda j: j.__name__)
+def test_minutes_are_read_once(spark, job):
+    assert scans(job(E.load_readings(spark, data_dir("sf0.001")))) == 1
+
+
+def scans(df) -> int:
+    return df._jdf.queryExecution().sparkPlan().toString().count("FileScan")

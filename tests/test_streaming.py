@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ def test_goal_tally_in_batches_and_after_restart(spark):
     _split_files(second, src, 2)
     got = goal_tally.streaming_match_goal_tally(spark, src, state, max_files_per_trigger=1)
     assert_same_rows(spark_rows(got), want)
+    newest = max(Path(state, "tally").iterdir(), key=lambda p: int(p.name.split("=")[1]))
+    assert_same_rows(spark_rows(spark.read.parquet(str(newest))), want)
 
 
 def test_goal_tally_job_reads_stored_table(spark):
@@ -84,6 +87,8 @@ def test_energy_streams_in_batches_and_after_restart(spark, kind):
     _split_files(second, src, 2)
     got = run(spark, src, state, max_files_per_trigger=1)
     assert_same_rows(spark_rows(got), spark_rows(want), rel=1e-7)
+    stored = spark.read.parquet(f"{state}/result").select(*want.columns)
+    assert_same_rows(spark_rows(stored), spark_rows(want), rel=1e-7)
 
 
 @pytest.mark.parametrize("job,sql", [
