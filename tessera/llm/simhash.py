@@ -60,14 +60,15 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every document; the fingerprint is the 64 bits as a signed long."""
+    """(doc_id, text_hash, fingerprint) of every document; the fingerprint is the 64 bits as a signed long."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(2)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found.view(np.int64))],
+                                             names=["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+            .mapInArrow(compute, "doc_id long, text_hash long, fingerprint long"))
 
 
 def bit_statistics(prints: DataFrame) -> np.ndarray:
@@ -175,6 +176,21 @@ def near_links(prints: DataFrame, distance: int = 2) -> DataFrame:
     return few.unionByName(near)
 
 
+def group_fingerprints(rows: DataFrame, distance: int = 2) -> DataFrame:
+    """(fingerprint, first) of each different fingerprint: the first document of its group.
+
+    ``rows`` is what ``with_fingerprints`` gives.  ``first`` is a struct that holds
+    doc_id and text_hash of the smallest doc_id; a NULL doc_id comes last.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    prints = reliable_checkpoint(rows.groupBy("fingerprint").agg(F.min(order).alias("first")))
+    groups = connected_components(near_links(prints.select("fingerprint"), distance))
+    labelled = (prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                .withColumn("component", F.coalesce("component", "fingerprint")))
+    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    return labelled.select("fingerprint", "component").join(firsts, "component").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -184,20 +200,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     other columns of ``docs`` are ignored; an empty table gives an empty result.
     """
     rows = reliable_checkpoint(with_fingerprints(docs, shingle))
-    prints = reliable_checkpoint(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    groups = connected_components(near_links(prints.select("fingerprint"), distance))
-    labelled = (prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-                .withColumn("component", F.coalesce("component", "fingerprint")))
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = labelled.join(firsts, "component").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return rows.join(group_fingerprints(rows, distance), "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The documents without near duplicates: of each group the row with the smallest doc_id stays."""
-    kept = near_duplicates(docs, shingle, distance).select(F.col("component_id").alias("_kept")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"]))
+    """The documents without near duplicates: of each group the row with the smallest doc_id stays.
+
+    Documents are told apart by doc_id and text, so a group stays represented
+    when its doc_ids are NULL or occur in other groups too.
+    """
+    groups = group_fingerprints(reliable_checkpoint(with_fingerprints(docs, shingle)), distance)
+    kept = groups.select(F.col("first.doc_id").alias("_kept"), F.col("first.text_hash").alias("_kept_text")).distinct()
+    return (docs.withColumn("_text_hash", F.xxhash64("text"))
+            .join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("_text_hash") == F.col("_kept_text")),
+                  "left_semi")
+            .dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
 
 
 def simhash_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,6 +182,13 @@ def test_simhash_groups_match_all_pairs(docs, empty):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(groups)) and kept.columns == docs.columns
 
 
+def test_groups_without_a_doc_id_of_their_own_stay(spark):
+    rows = [(None, "one two three four"), (None, "five six seven eight"), (None, "five six seven eight"),
+            (1, "nine ten eleven twelve"), (1, "red green blue black"), (2, "red green blue black")]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, {r for r in rows if r[0] != 2}))
+
+
 @pytest.mark.parametrize("crowd", [1000, 3])
 def test_near_links_lose_no_connection(spark, monkeypatch, crowd):
     monkeypatch.setattr(simhash, "CROWD", crowd)
