@@ -83,6 +83,6 @@ def top_k_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Dat
 
 def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 best matches of every hundredth embedding among all others, on components scaled to 1/1024."""
-    rows = read_table(spark, data_dir, "embeddings").select(
+    rows = finite(read_table(spark, data_dir, "embeddings"), "embedding").select(  # floor() turns NaN into 0
         "vec_id", F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")).cast("double")).alias("vector"))
     return top_k_neighbours(rows, rows.where("vec_id % 100 = 0"))

@@ -68,3 +68,11 @@ def test_components_of_chains_stars_and_loops(spark):
     for node, component in found:
         groups.setdefault(component, set()).add(node)
     assert sorted(map(sorted, groups.values())) == [list(range(201)), list(range(1000, 1300))]
+
+
+def test_stored_vectors_with_non_finite_components_take_no_part(spark, vectors, tmp_path):
+    table(spark, vectors, "float").write.parquet(str(tmp_path / "embeddings.parquet"))
+    rows = topk_search.nearest_vectors_job(spark, str(tmp_path)).collect()
+    good = {i for i, v in enumerate(vectors) if v is not None and all(x is not None and math.isfinite(x) for x in v)}
+    assert {r["query_id"] for r in rows} == {i for i in good if i % 100 == 0}
+    assert {r["vec_id"] for r in rows} <= good
