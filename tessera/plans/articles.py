@@ -28,7 +28,7 @@ from tessera.operators.sketches import heavy_hitters
 from tessera.session import fresh_path, reliable_checkpoint
 from tessera.sources.articles_xml import read_articles_xml
 from tessera.sources.tables import read_table
-from tessera.streaming.logs import BatchLog, bucket_of
+from tessera.streaming.logs import BatchLog
 
 
 def load_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,55 +99,36 @@ def articles_xml_load(spark: SparkSession, xml_path: str, parquet_path: str | No
     return spark.read.parquet(out)
 
 
-CURRENT_PAGE_FIELDS = ["id", "title", "revision"]
-
-
-def current_pages_view(kept: DataFrame, seen: DataFrame) -> DataFrame:
-    """The current-pages table as reported: latest revision and revision count.
-
-    ``kept`` holds every revision that was the latest of its page when it was
-    merged; the newest of them per page is the current one.  ``seen`` holds
-    the (id, revision_id) pairs met in all merges.
-    """
-    counts = seen.groupBy("id").agg(F.count_distinct("revision_id").alias("revisions"))
-    current = latest_revisions(kept.select(*CURRENT_PAGE_FIELDS))
-    return current.join(counts, "id", "left").select(
-        "id", "title", F.col("revision.id").alias("revision_id"),
-        F.col("revision.timestamp").alias("revision_time"), F.col("revision.text").alias("text"),
-        F.coalesce("revisions", F.lit(0)).alias("revisions"))
+CURRENT_PAGES_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("title", T.StringType()),
+    T.StructField("revision_id", T.LongType()), T.StructField("revision_time", T.TimestampType()),
+    T.StructField("text", T.StringType()), T.StructField("revisions", T.LongType())])
+SEEN_REVISIONS_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("revision_id", T.LongType())])
 
 
 def latest_article_revisions(spark: SparkSession, articles: DataFrame, table_root: str | None = None) -> DataFrame:
     """Upsert a batch of page elements into the current-pages table below ``table_root``.
 
-    The table is kept as per-merge logs: each merge appends the batch's
-    latest revision of every page that is later (by timestamp, then revision
-    id) than the one kept, and the batch's (id, revision_id) pairs.  Pages
-    are bucketed by id, so a merge reads only the buckets of its pages.
-    Older revisions change nothing, so merging batches in any order gives
-    the same table.  Returns the table after the merge.
+    The table has one row per page id: its latest revision by timestamp, then
+    revision id, and the number of different revisions met.  Older revisions
+    change nothing, so merging batches in any order gives the same table.  Each
+    merge stores the table anew in a folder of its own, the newest folder below
+    ``pages`` being the current one, so readers and failed merges don't disturb
+    each other.  Returns the table after the merge.
     """
     root = table_root or fresh_path(spark, "current_pages")
-    schema = articles.select(*CURRENT_PAGE_FIELDS).schema
-    kept_schema = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
-    seen_schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("revision_id", T.LongType())])
-    kept = BatchLog(spark, f"{root}/kept", kept_schema, partition_by="bucket")
-    seen = BatchLog(spark, f"{root}/seen", seen_schema)
-    merges = kept.batches()
-    merge_id = (merges[-1] + 1) if merges else 0
-    incoming = latest_revisions(articles.select(*CURRENT_PAGE_FIELDS)).withColumn(
-        "bucket", bucket_of(F.col("id"))).persist()
-    buckets = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    stored = kept.read(below=merge_id).where(F.col("bucket").isin(buckets))
-    current = latest_revisions(stored.select(*CURRENT_PAGE_FIELDS)).select(
-        "id", F.col("revision.timestamp").alias("k_ts"), F.col("revision.id").alias("k_rid"),
-        F.lit(True).alias("known"))
-    later = F.struct(F.col("revision.timestamp"), F.col("revision.id")) > F.struct(F.col("k_ts"), F.col("k_rid"))
-    winners = incoming.join(current, "id", "left").where(F.col("known").isNull() | later)
-    seen.write(articles.select("id", F.col("revision.id").alias("revision_id")).distinct(), merge_id)
-    kept.write(winners, merge_id)
-    incoming.unpersist()
-    return current_pages_view(kept.read().drop("batch", "bucket"), seen.read().drop("batch"))
+    pages = BatchLog(spark, f"{root}/pages", CURRENT_PAGES_SCHEMA)
+    seen = BatchLog(spark, f"{root}/seen", SEEN_REVISIONS_SCHEMA)
+    merge_id = max(pages.batches(), default=-1) + 1
+    incoming = articles.select("id", "title", F.col("revision.id").alias("revision_id"),
+                               F.col("revision.timestamp").alias("revision_time"), F.col("revision.text").alias("text"))
+    seen.write(seen.latest(below=merge_id).unionByName(incoming.select("id", "revision_id")).distinct(), merge_id)
+    revisions = seen.latest().groupBy("id").agg(F.count("revision_id").alias("revisions"))
+    kept = F.max_by(F.struct("title", "revision_id", "revision_time", "text"), F.struct("revision_time", "revision_id"))
+    current = (pages.latest(below=merge_id).drop("revisions").unionByName(incoming)
+               .groupBy("id").agg(kept.alias("kept")).select("id", "kept.*"))
+    pages.write(current.join(revisions, "id", "left").fillna(0, ["revisions"]), merge_id)
+    return pages.latest()
 
 
 def latest_article_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:

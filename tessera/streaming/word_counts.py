@@ -3,11 +3,13 @@
 Each micro-batch keeps, per page id, only its latest revision and compares
 it with the revision kept so far: only a strictly later revision (by
 timestamp, then revision id) replaces it.  The batch logs the winning
-revisions, their word counts, and word deltas: the new revision's counts
-added and the replaced revision's counts subtracted.  The totals are the
-sum of all deltas, so each kept revision counts once.  The page and word
-logs are partitioned by a hash bucket of the page id, so a batch reads only
-the buckets of the pages it holds; each batch writes only its own folders.
+revisions and their word counts, and works out word deltas: the new revision's counts
+added and the replaced revision's counts subtracted.  The batch then stores
+the new totals, those of the batch before it plus the deltas, so each kept
+revision counts once; the newest folder below ``totals`` is the result table.
+The page and word logs are partitioned by a hash bucket of the page id, so a
+batch reads only the buckets of the pages it holds; each batch writes only its
+own folders.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ PAGES_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("t
 PAGE_WORDS_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("rid", T.LongType()),
                                   T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
                                   T.StructField("bucket", T.IntegerType())])
-DELTA_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("total_count", T.LongType())])
+TOTALS_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("total_count", T.LongType())])
 
 
 def _later(a_ts, a_rid, b_ts, b_rid):
@@ -37,7 +39,7 @@ def _later(a_ts, a_rid, b_ts, b_rid):
 
 
 def word_totals(deltas: DataFrame) -> DataFrame:
-    """Current totals: the deltas summed per word, words with a positive total."""
+    """The deltas summed per word, words with a positive total."""
     return (deltas.groupBy("word").agg(F.sum("total_count").alias("total_count"))
             .where(F.col("total_count") > 0))
 
@@ -47,7 +49,7 @@ def streaming_word_counts(spark: SparkSession, source: str, state_root: str,
     """Run the stream over ``source`` and return the current word totals."""
     pages = BatchLog(spark, f"{state_root}/pages", PAGES_SCHEMA, partition_by="bucket")
     page_words = BatchLog(spark, f"{state_root}/page_words", PAGE_WORDS_SCHEMA, partition_by="bucket")
-    deltas = BatchLog(spark, f"{state_root}/deltas", DELTA_SCHEMA)
+    totals = BatchLog(spark, f"{state_root}/totals", TOTALS_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = latest_revisions(batch).select(
@@ -67,16 +69,14 @@ def streaming_word_counts(spark: SparkSession, source: str, state_root: str,
                     .join(replaced_keys, ["id", "rid"], "left_semi"))
         delta = new_words.select("word", F.col("count").alias("total_count")).unionByName(
             replaced.select("word", (-F.col("count")).alias("total_count")))
-        delta = delta.groupBy("word").agg(F.sum("total_count").alias("total_count")).where(
-            F.col("total_count") != 0)
         pages.write(winners, batch_id)
         page_words.write(new_words, batch_id)
-        deltas.write(delta, batch_id)
+        totals.write(word_totals(totals.latest(below=batch_id).unionByName(delta)), batch_id)
         winners.unpersist()
         latest.unpersist()
 
     run_to_end(read_stream(spark, source, max_files_per_trigger), merge, f"{state_root}/checkpoint")
-    return word_totals(deltas.read().drop("batch"))
+    return totals.latest()
 
 
 def streaming_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,9 +82,13 @@ def test_latest_revision_wins_and_merge_order_free(spark):
     root = tempfile.mkdtemp(prefix="pages-", dir="/tmp")
     # Merge the newer half first, then the older half: the result must not change.
     A.latest_article_revisions(spark, df.where("revision.id in (6, 8)"), root)
+    assert spark.read.parquet(f"{root}/pages/batch=0").count() == 2
     got = A.latest_article_revisions(spark, df.where("revision.id in (5, 7)"), root)
     assert_same_rows(spark_rows(got.select("id", "revision_id", "text", "revisions")),
                      [(1, 6, "newer texts", 2), (2, 8, "tie upper", 2)])
+    # The stored table has one row per page, and merging nothing leaves it as it is.
+    assert_same_rows(spark_rows(spark.read.parquet(f"{root}/pages/batch=1")), spark_rows(got))
+    assert_same_rows(spark_rows(A.latest_article_revisions(spark, df.limit(0), root)), spark_rows(got))
 
 
 def test_xml_round_trip(spark):

@@ -133,4 +133,4 @@ def test_shot_time_quantiles_rank_bound(spark):
 def test_top_k_uses_group_limit(spark):
     df = FB.top_scorers_per_league_job(spark, data_dir("sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "Window" in plan
+    assert "WindowGroupLimit" in plan

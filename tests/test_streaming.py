@@ -70,6 +70,8 @@ def test_word_counts_in_batches_and_after_restart(spark):
     _split_files(older, src, 2)
     got = word_counts.streaming_word_counts(spark, src, state, max_files_per_trigger=1)
     assert_same_rows(spark_rows(got), want)
+    newest = max(Path(state, "totals").iterdir(), key=lambda p: int(p.name.split("=")[1]))
+    assert_same_rows(spark_rows(spark.read.parquet(str(newest))), want)
 
 
 @pytest.mark.parametrize("kind", ["quarter_hour", "daily"])
