@@ -134,3 +134,28 @@ def test_top_k_uses_group_limit(spark):
     df = FB.top_scorers_per_league_job(spark, data_dir("sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_equal_teams_rank_by_name(spark):
+    goal = ["Goal", "Accurate"]
+    rows = [_event(1, 1, "Reds", goal, match=1), _event(2, 2, "Blues", goal, match=2), _event(2, 2, "Blues", goal, match=2)]
+    got = FB.league_standings(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
+    assert_same_rows(got, [("L", "2024-2025", "Blues", 2, 1, 0, 1, 1, 1, 0, 3, 1),
+                           ("L", "2024-2025", "Reds", 2, 1, 0, 1, 1, 1, 0, 3, 2)])
+
+
+def test_tag_pairs_count_once_per_event(spark):
+    rows = [_event(1, 1, "Reds", ["b", "a", "a", None]), _event(1, 1, "Reds", ["b", "a", "a", None]),
+            _event(2, 1, "Reds", ["a", "b", "B"]), _event(3, 1, "Reds", ["a"]), _event(4, 1, "Reds", None)]
+    got = FB.tag_pair_counts(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
+    assert_same_rows(got, [("B", "a", 1), ("B", "b", 1), ("a", "b", 2)])
+
+
+def test_passes_go_to_the_next_acting_teammate(spark):
+    # Made-up passes: (id, player, team, match, half, time).
+    passes = [(1, 1, "Reds", 1, "1H", 1.0), (2, 2, "Reds", 1, "1H", 2.0), (3, 3, "Blues", 1, "1H", 3.0),
+              (4, 4, "Blues", 1, "2H", 0.5), (5, 4, "Blues", 1, "2H", 1.0), (6, 0, "Blues", 1, "2H", 2.0),
+              (8, 2, "Reds", 2, "1H", 5.0), (7, 1, "Reds", 2, "1H", 5.0)]
+    rows = [_event(i, p, team, ["Accurate"], match=m, period=half, t=t, event="Pass") for i, p, team, m, half, t in passes]
+    got = FB.pass_network_edges(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
+    assert_same_rows(got, [("L", "Reds", 1, 2, 2)])

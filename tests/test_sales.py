@@ -153,3 +153,12 @@ def test_publisher_names_merge_by_hand(spark, tmp_path):
 def test_validation_accepts_a_table_without_rows(spark, tmp_path):
     spark.createDataFrame([], SALES_SCHEMA).write.parquet(str(tmp_path / "game_sales.parquet"))
     assert S.game_sales_validation_job(spark, str(tmp_path)).collect() == []
+
+
+def test_yearly_change_needs_the_year_before(spark):
+    # Made-up totals: an eighth of a percent rounds up, a missing year and a zero year give no change.
+    totals = {2001: 8.0, 2002: 8.01, 2004: 0.0, 2005: 1.0}
+    rows = [("g", "DS", "Puzzle", "Acme", "d", total, None, None, None, dt.date(year, 1, 1)) for year, total in totals.items()]
+    got = S.publisher_sales_yoy_change(spark.createDataFrame(rows, SALES_SCHEMA)).collect()
+    assert_same_rows(got, [("Acme", 2001, 8.0, None, None), ("Acme", 2002, 8.01, 8.0, 0.13),
+                           ("Acme", 2004, 0.0, None, None), ("Acme", 2005, 1.0, 0.0, None)])
