@@ -177,17 +177,20 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
              .groupBy("doc_id", "text_hash").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_terms"))
              .withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"}))
     out = docs.join(terms, F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-                    & (F.xxhash64("text") == F.col("_text_hash")), "left")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("_terms"), F.lit(r")(?!\p{L})"))
-    out = out.withColumn("text", F.when(F.col("_terms").isNull(), F.col("text")).otherwise(
-        F.regexp_replace("text", pattern, F.lit("[TERM]")))).select(*docs.columns)
+                    & (F.xxhash64("text") == F.col("_text_hash")), "left").select(*docs.columns, "_terms")
     for kind in ("email", "ip", "phone", "card"):
         parts = out.withColumns({"_match": F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0)),
                                  "_gap": F.split("text", PATTERNS[kind], -1)})
         clean = F.array_join(F.transform(F.arrays_zip("_gap", "_match"), lambda x: F.concat(
             x["_gap"], F.when(x["_match"].isNull(), "").when(_holds(kind, x["_match"]), f"[{kind.upper()}]")
             .otherwise(x["_match"]))), "")
-        out = parts.withColumn("text", F.when(F.size("_match") > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
+        out = parts.withColumn("text", F.when(F.size("_match") > 0, clean).otherwise(F.col("text"))).select(
+            *docs.columns, "_terms")
+    # Terms go last: an address that holds one is found whole.  The marks put in for entities stay as they are.
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?!(?<=\[)(?-i:EMAIL|PHONE|CARD)\])(?:"), F.col("_terms"),
+                       F.lit(r")(?!\p{L})"))
+    out = out.withColumn("text", F.when(F.col("_terms").isNull(), F.col("text")).otherwise(
+        F.regexp_replace("text", pattern, F.lit("[TERM]")))).select(*docs.columns)
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 

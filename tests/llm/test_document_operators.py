@@ -281,6 +281,16 @@ def test_terms_that_reveal_an_entity_go_too(spark):
     assert clean[0] == "one [TERM] one calls [PHONE] eight today" and clean[20] == rows[20]
 
 
+def test_addresses_that_hold_a_revealing_term_go_whole(spark):
+    # Made up for the test: the company, its address and its number don't exist.
+    filler = "one two three four five six seven eight nine ten".split()
+    rows = [f"{a} {b} Acme, a.b7@acme.com, +49 30 1234567 {b} email {a}" for a, b in zip(filler, filler[3:])]
+    rows += [f"the {w} waits and {v} too" for w in filler for v in filler]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in personal_data.remove_personal_data(docs).collect()}
+    assert clean[0] == "one four [TERM], [EMAIL], [PHONE] four [TERM] one" and clean[20] == rows[20]
+
+
 def test_license_notices_are_found_wherever_they_stand(spark, empty):
     mit = licenses.TEMPLATES[1][1]
     texts = [f"Intro. {mit}. End.", "RELEASED under, the mit   license! x " * 3, "the license of the mit", None, "",
