@@ -3,9 +3,9 @@
 An alignment anchors on the words that occur once in both the text and the
 template, keeps the longest run of anchors in the same order, and aligns the
 gaps between them the same way.  The share of the template's words that find
-their place is the notice's coverage.  Only the neighbourhood of a template's
-telling words is aligned, at every place where they occur, so a notice is found
-anywhere in a text and any number of times.
+their place is the notice's coverage; words put in between don't lower it.  Only
+the neighbourhood of a template's telling words is aligned, at every place where
+they occur, so a notice is found anywhere in a text and any number of times.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,8 @@ TEMPLATES = [
             "copies."),
 ]
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
+#: Words that may be put into a notice on either side of a telling word; in long texts a quarter of their length.
+INSERTED = 12
 FOUND = "doc_id long, license string, coverage double, start long, end long"
 
 
@@ -85,6 +88,15 @@ def longest_rising(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def align_around(text: list[str], template: list[str], at: int, place: int) -> list[tuple[int, int]]:
+    """Pairs as from ``align``, with text[at] on template[place]; each side is aligned from there outwards."""
+    slack = max(INSERTED, len(template) // 4)
+    before = align(text[max(0, at - place - slack):at][::-1], template[:place][::-1])
+    after = align(text[at + 1:at + len(template) - place + slack], template[place + 1:])
+    return [*((at - 1 - i, place - 1 - j) for i, j in reversed(before)), (at, place),
+            *((at + 1 + i, place + 1 + j) for i, j in after)]
+
+
 class LicenseScanner:
     """Finds the notices of a list of (license, template) in one text at a time."""
 
@@ -106,18 +118,26 @@ class LicenseScanner:
         spans = [m.span() for m in WORD.finditer(text)] if len(lowered) != len(text) else [
             m.span() for m in WORD.finditer(lowered)]
         words = [text[a:b].lower() for a, b in spans]
-        found, seen = [], set()
+        places: dict[str, list[int]] = {}
         for at, word in enumerate(words):
-            for number, place in self.telling.get(word, ()):
-                name, template = self.templates[number]
-                start = at - place
-                if (number, start) in seen:
+            if word in self.telling:
+                places.setdefault(word, []).append(at)
+        found, seen = [], set()
+        for word, ats in places.items():
+            for (number, place), (before, at, after) in product(
+                    self.telling[word], zip([-1, *ats], ats, [*ats[1:], len(words)])):
+                if (number, at, place) in seen:
                     continue
-                seen.add((number, start))
-                low, slack = max(0, start - len(template) // 4), len(template) // 4
-                pairs = align(words[low:start + len(template) + slack], template)
-                if pairs and (share := len(pairs) / len(template)) >= self.coverage:
-                    found.append((share, len(template), name, low + pairs[0][0], low + pairs[-1][0]))
+                name, template = self.templates[number]
+                # Repeated notices stand between each other's telling words; one notice may also name its word twice.
+                for low, high in ((before + 1, after), (0, len(words))):
+                    low, high = max(low, at - 2 * len(template) - INSERTED), min(high, at + 2 * len(template) + INSERTED)
+                    pairs = align_around(words[low:high], template, at - low, place)
+                    if len(pairs) / len(template) >= self.coverage:
+                        seen.update((number, low + i, j) for i, j in pairs)
+                        found.append((len(pairs) / len(template), len(template), name, low + pairs[0][0],
+                                      low + pairs[-1][0]))
+                        break
         kept: list[tuple[str, float, int, int]] = []
         taken: set[int] = set()
         for share, _, name, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):

@@ -304,5 +304,13 @@ def test_license_notices_are_found_wherever_they_stand(spark, empty):
     assert licenses.scan_licenses(empty).collect() == []
 
 
+def test_license_notices_may_hold_further_words():
+    scan = licenses.LicenseScanner(licenses.TEMPLATES, 0.8).scan
+    for text, name in [("Licensed under the terms of the Apache License, Version 2.0", "Apache-2.0"),
+                       ("Released under the terms of the MIT License", "MIT")]:
+        assert scan(text) == [(name, 1.0, 0, len(text))]
+        assert [(n, share) for n, share, _, _ in scan(f"{text}. " * 3)] == [(name, 1.0)] * 3
+
+
 def test_patience_keeps_order():
     assert licenses.align("x a b c y".split(), "a c b".split()) in ([(1, 0), (2, 2)], [(1, 0), (3, 1)])
