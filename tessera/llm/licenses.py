@@ -14,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 from itertools import product
 
 import pandas as pd
@@ -22,29 +23,62 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
 
-#: Notices and license texts by SPDX identifier.
+MIT_GRANT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+             "associated documentation files, to deal in the Software without restriction, including without "
+             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
+             "of the Software")
+GNU_GRANT = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+             "published by the Free Software Foundation, either version {} of the License, or any later version.")
+#: Names of licenses by SPDX identifier, each with the words that tell it apart from others.
+NAMES = [
+    ("MIT", "MIT License", "mit license"),
+    ("Apache-2.0", "Apache License, Version 2.0", "apache 2.0"),
+    ("Apache-2.0", "Apache 2.0 License", "apache 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License", "bsd 2-clause"),
+    ("BSD-2-Clause", "2-Clause BSD License", "bsd 2-clause"),
+    ("BSD-3-Clause", "BSD 3-Clause License", "bsd 3-clause"),
+    ("BSD-3-Clause", "3-Clause BSD License", "bsd 3-clause"),
+    ("ISC", "ISC License", "isc license"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0", "mozilla 2.0"),
+    ("MPL-2.0", "terms of the Mozilla Public License, v. 2.0", "mozilla 2.0"),
+    *[(f"{short}-{version}{end}", f"GNU {kind}General Public License, version {number}{later}",
+       f"general public {number} {kind.lower()}{later and 'later'}")
+      for short, kind, versions in (("GPL", "", "23"), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", "3"))
+      for number in versions for version in [number if "." in number else f"{number}.0"]
+      for end, later in (("-only", ""), ("-or-later", " or later"), ("-or-later", " or any later version"))],
+    *[(f"CC-{short}-4.0", name, telling) for short, long in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+      for name, telling in ((f"CC {short} 4.0", f"{short} cc 4.0"), (f"CC-{short}-4.0", f"CC-{short}-4.0"),
+                            (f"Creative Commons {long} 4.0 International License", f"{long} 4.0"))],
+]
+#: Notices by SPDX identifier, with the words that must be there.
 TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction, including without "
-            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
-            "of the Software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
-                         "the GNU General Public License as published by the Free Software Foundation, either "
-                         "version 3 of the License, or any later version."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-            "hereby granted, provided that the above copyright notice and this permission notice appear in all "
-            "copies."),
+    ("MIT", "Released under the MIT License.", "mit license"),
+    ("MIT", MIT_GRANT, ""),
+    *[(f"{short}-{version}-or-later", GNU_GRANT.format(name, number), f"general public {number} later {telling}")
+      for short, name, telling, versions in (
+          ("GPL", "General Public License", "", "23"), ("LGPL", "Lesser General Public License", "lesser", ("2.1", "3")),
+          ("AGPL", "Affero General Public License", "affero", "3"))
+      for number in versions for version in [number if "." in number else f"{number}.0"]],
+    *[(license, f"{before} {name}", telling) for license, name, telling in NAMES
+      for before in ("under", "or", "Licensed under", "Licensed under the", "Released under the",
+                     "This work is licensed under the", "This work is licensed under a")],
+    *[(license, f"SPDX-License-Identifier: {license}", f"{license} spdx-license-identifier")
+      for license in dict.fromkeys(name[0] for name in NAMES)],
 ]
+#: Words that make a notice another license's when they are put in, by the beginning of its identifier.
+BARRED = {"GPL": {"lesser", "affero"}, "BSD-2": {"endorse"},
+          "CC": {"noncommercial", "non-commercial", "commercial", "sharealike", "share-alike", "alike", "noderivatives",
+                 "noderivs", "derivatives", "nc", "sa", "nd"}}
+#: Words that must be there in whole license texts, where others are alike.
+TEXT_TELLING = {"BSD-3-Clause": "endorse", "ISC": "appear"}
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: Words that may be put into a notice on either side of a telling word; in long texts a quarter of their length.
 INSERTED = 12
+#: Words in a row by which templates without telling words are looked up.
+BLOCK = 4
 FOUND = "doc_id long, license string, coverage double, start long, end long"
 
 
@@ -97,65 +131,101 @@ def align_around(text: list[str], template: list[str], at: int, place: int) -> l
             *((at + 1 + i, place + 1 + j) for i, j in after)]
 
 
+def license_texts() -> list[tuple[str, str, str]]:
+    """The whole texts of common licenses, as templates."""
+    files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda f: f.name)
+    names = [f.name.removesuffix(".txt") for f in files]
+    return [(name, f.read_text("utf-8"), TEXT_TELLING.get(name, "")) for name, f in zip(names, files)]
+
+
 class LicenseScanner:
-    """Finds the notices of a list of (license, template) in one text at a time."""
+    """Finds the notices of a list of (license, template, telling words) in one text at a time.
 
-    def __init__(self, templates: list[tuple[str, str]], coverage: float):
+    The telling words, apart by spaces, must all align; they may be left out.
+    """
+
+    def __init__(self, templates: list[tuple[str, ...]], coverage: float):
         self.coverage = coverage
-        self.templates = [(name, WORD.findall(text.lower())) for name, text in templates]
-        self.telling: dict[str, list[tuple[int, int]]] = {}
-        for number, (_, words) in enumerate(self.templates):
-            # A notice with this coverage misses fewer words than these, so it shows one of them.
-            rare = sorted(range(len(words)), key=lambda i: (-len(words[i]), i))
-            for i in rare[:int(len(words) * (1 - coverage) + 1e-9) + 1]:
-                self.telling.setdefault(words[i], []).append((number, i))
-        self.any = re.compile("|".join(map(re.escape, sorted(self.telling, key=len, reverse=True))))
+        self.templates = []
+        self.by_word: dict[str, list[tuple[int, int]]] = {}
+        self.by_block: list[tuple[int, frozenset[str], dict[tuple[str, ...], int]]] = []
+        for number, (name, text, *telling) in enumerate(templates):
+            words = WORD.findall(text.lower())
+            needed = " ".join(telling).lower().split()
+            barred = set().union(*(b for start, b in BARRED.items() if name.startswith(start))).difference(words)
+            self.templates.append((name, words, frozenset(needed), barred))
+            if needed:
+                self.by_word.setdefault(needed[0], []).append((number, words.index(needed[0])))
+            else:
+                blocks = {tuple(words[i:i + BLOCK]): i for i in range(0, len(words), BLOCK)}
+                self.by_block.append((number, frozenset(words), blocks))
+
+    def places(self, words: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
+        """Where to align: (template, position in it, position in the text, the same word or block before and after)."""
+        known, at_word = set(words), {}
+        for word in known.intersection(self.by_word):
+            open_ones = [(n, place) for n, place in self.by_word[word] if self.templates[n][2] <= known]
+            if open_ones:
+                at_word[word] = open_ones, []
+        if at_word:
+            for at, word in enumerate(words):
+                if word in at_word:
+                    at_word[word][1].append(at)
+        for open_ones, ats in at_word.values():
+            for (number, place), (before, at, after) in product(open_ones, zip([-1, *ats], ats, [*ats[1:], len(words)])):
+                yield number, place, at, before, after
+        for number, vocabulary, blocks in self.by_block:
+            length = len(self.templates[number][1])
+            missed = length * (1 - self.coverage) + 1e-9
+            if len(words) < length - missed or len(vocabulary - known) > missed:
+                continue
+            for at, block in enumerate(zip(*(words[i:] for i in range(BLOCK)))):
+                if block in blocks:
+                    yield number, blocks[block], at, -1, len(words)
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
-        """(license, coverage, start, end) of each notice, in characters, by start; the best of those that overlap."""
-        if not text or not self.any.search(lowered := text.lower()):
+        """(license, coverage, start, end) of each notice, in characters, by start; the fullest of those that overlap."""
+        if not text:
             return []
-        spans = [m.span() for m in WORD.finditer(text)] if len(lowered) != len(text) else [
-            m.span() for m in WORD.finditer(lowered)]
-        words = [text[a:b].lower() for a, b in spans]
-        places: dict[str, list[int]] = {}
-        for at, word in enumerate(words):
-            if word in self.telling:
-                places.setdefault(word, []).append(at)
+        same_length = len(lowered := text.lower()) == len(text)
+        words = WORD.findall(lowered) if same_length else [w.lower() for w in WORD.findall(text)]
         found, seen = [], set()
-        for word, ats in places.items():
-            for (number, place), (before, at, after) in product(
-                    self.telling[word], zip([-1, *ats], ats, [*ats[1:], len(words)])):
-                if (number, at, place) in seen:
-                    continue
-                name, template = self.templates[number]
-                # Repeated notices stand between each other's telling words; one notice may also name its word twice.
-                for low, high in ((before + 1, after), (0, len(words))):
-                    low, high = max(low, at - 2 * len(template) - INSERTED), min(high, at + 2 * len(template) + INSERTED)
-                    pairs = align_around(words[low:high], template, at - low, place)
-                    if len(pairs) / len(template) >= self.coverage:
-                        seen.update((number, low + i, j) for i, j in pairs)
-                        found.append((len(pairs) / len(template), len(template), name, low + pairs[0][0],
-                                      low + pairs[-1][0]))
-                        break
+        for number, place, at, before, after in self.places(words):
+            if (number, at, place) in seen:
+                continue
+            name, template, needed, barred = self.templates[number]
+            # Repeated notices stand between each other's telling words; one notice may also name its word twice.
+            for low, high in dict.fromkeys([(before + 1, after), (0, len(words))]):
+                low, high = max(low, at - 2 * len(template) - INSERTED), min(high, at + 2 * len(template) + INSERTED)
+                pairs = align_around(words[low:high], template, at - low, place)
+                seen.update((number, low + i, j) for i, j in pairs)
+                first, last = low + pairs[0][0], low + pairs[-1][0]
+                if (len(pairs) >= self.coverage * len(template) - 1e-9 and needed <= {template[j] for _, j in pairs}
+                        and barred.isdisjoint(words[first:last + 1])):
+                    found.append((2 * len(pairs) - len(template), len(pairs) / len(template), name, first, last))
+                    break
+        if not found:
+            return []
+        spans = [m.span() for m in WORD.finditer(lowered if same_length else text)]
         kept: list[tuple[str, float, int, int]] = []
         taken: set[int] = set()
-        for share, _, name, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
+        for _, share, name, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[4] - f[3], f[3], f[2])):
             if taken.isdisjoint(range(first, last + 1)):
                 taken.update(range(first, last + 1))
                 kept.append((name, share, spans[first][0], spans[last][1]))
         return sorted(kept, key=lambda k: k[2])
 
 
-def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
+def scan_licenses(docs: DataFrame, templates: list[tuple[str, ...]] | None = None,
                   coverage: float = 0.8) -> DataFrame:
     """One row for each license notice in a document: (doc_id, license, coverage, start, end).
 
-    A notice counts when at least ``coverage`` of its template's words align.
+    A notice counts when at least ``coverage`` of its template's words align, and
+    with them all words that tell the license apart, such as its version.
     NULL and empty texts have none; repeated rows report theirs each; other
     columns of ``docs`` are ignored.
     """
-    scanner = LicenseScanner(templates or TEMPLATES, coverage)
+    scanner = LicenseScanner(templates or TEMPLATES + license_texts(), coverage)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

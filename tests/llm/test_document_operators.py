@@ -312,5 +312,23 @@ def test_license_notices_may_hold_further_words():
         assert [(n, share) for n, share, _, _ in scan(f"{text}. " * 3)] == [(name, 1.0)] * 3
 
 
+def test_similar_licenses_are_told_apart():
+    texts = licenses.license_texts()
+    scan = licenses.LicenseScanner(licenses.TEMPLATES + texts, 0.8).scan
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {}"
+    for text, names in [
+            ("Released under the BSD License.", []), ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+            ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]), ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+            ("Licensed under a Creative Commons Attribution NonCommercial 4.0 International License", []),
+            ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0-only"]),
+            ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0-only"]),
+            ("You can redistribute it and/or modify it " + gnu.format("", 2) + " of the License, or any later version.",
+             ["GPL-2.0-or-later"]),
+            ("Licensed under the Apache License, Version 2.0 or the MIT license", ["Apache-2.0", "MIT"]),
+            ("SPDX-License-Identifier: MPL-2.0", ["MPL-2.0"]),
+            *[(f"Made here. {text} The end.", [name]) for name, text, _ in texts]]:
+        assert [n[0] for n in scan(text)] == names, text[:200]
+
+
 def test_patience_keeps_order():
     assert licenses.align("x a b c y".split(), "a c b".split()) in ([(1, 0), (2, 2)], [(1, 0), (3, 1)])
