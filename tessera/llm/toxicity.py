@@ -20,7 +20,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -37,8 +37,8 @@ DISCOUNT = 0.75
 LONGEST = 16
 #: Toxic texts a beginning must occur in, and the log-likelihood difference from which a word counts.
 LEAST_TEXTS, TELLING = 3, 2.0
-#: Labelled documents used at most, drawn by hash, and the beginnings kept at most.
-MAX_LABELLED, MAX_BEGINNINGS = 1_000_000, 1_000_000
+#: Labelled documents used at most, drawn by hash.
+MAX_LABELLED = 1_000_000
 #: Of the labelled documents, one in five fits the curve instead of the models.
 CURVE_SHARE = 5
 
@@ -49,43 +49,27 @@ def words_of(text: str | None) -> list[str]:
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood differences by word beginning, and the logistic curve over their mean.
+    """The telling words of a corpus, and the logistic curve over their mean.
 
-    ``known`` maps a beginning to (difference so far, difference added when
-    the word goes on in a way that toxic texts don't show).
+    ``telling`` maps a word, cut at ``LONGEST`` letters, to its toxic minus its
+    ordinary log-likelihood.  All other words count as neutral.
     """
 
-    known: dict[str, tuple[float, float]]
+    telling: dict[str, float]
     slope: float = 1.0
     shift: float = 0.0
-    by_word: dict[str, float] = field(default_factory=dict)
-
-    def word(self, word: str) -> float:
-        """Toxic minus ordinary log-likelihood of one word, or 0 where it is not telling."""
-        whole = word[:LONGEST] + END
-        for n in range(len(whole), -1, -1):
-            if found := self.known.get(whole[:n]):
-                value = found[0] + (found[1] if n < len(whole) else 0.0)
-                return value if value > TELLING else 0.0
-        return 0.0
 
     def difference(self, text: str | None) -> float:
         """Toxic minus ordinary log-likelihood of a text's telling words, per word of the text."""
         words = words_of(text)
         if not words:
             return 0.0
-        if len(self.by_word) > 500_000:
-            self.by_word.clear()
-        self.by_word.update((word, self.word(word)) for word in set(words).difference(self.by_word))
-        return math.fsum(map(self.by_word.__getitem__, words)) / len(words)
+        return math.fsum(self.telling.get(word[:LONGEST], 0.0) for word in words) / len(words)
 
     def score(self, text: str | None) -> float:
         z = self.slope * self.difference(text) + self.shift
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, z))))
 
-    def __getstate__(self):
-        return self.__dict__ | {"by_word": {}}
-
 
 def word_counts(labelled: DataFrame) -> DataFrame:
     """In how many toxic and ordinary texts each word occurs, over all rows of (text, toxic)."""
@@ -102,6 +86,18 @@ def word_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
+def distinct_words(docs: DataFrame) -> DataFrame:
+    """The different words of all texts (``word``), cut at ``LONGEST`` letters."""
+    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[str] = set()
+        for batch in batches:
+            new = {word[:LONGEST] for text in batch["text"] for word in set(words_of(text))} - seen
+            seen = new if len(seen) > 500_000 else seen | new
+            yield pd.DataFrame({"word": pd.Series(list(new), dtype=str)})
+
+    return docs.select("text").mapInPandas(collect, "word string").distinct()
+
+
 def beginning_counts(words: DataFrame) -> DataFrame:
     """For each beginning of a word: texts by class and the number of different words, with its own beginning."""
     whole = F.concat(F.substring("word", 1, LONGEST), F.lit(END))
@@ -113,36 +109,44 @@ def beginning_counts(words: DataFrame) -> DataFrame:
             .withColumn("parent", F.expr("left(start, n - 1)")))
 
 
-def fit_beginnings(words: DataFrame) -> dict[str, tuple[float, float]]:
-    """The Kneser-Ney differences of all beginnings that toxic texts show often enough to matter.
+def fit_beginnings(words: DataFrame) -> DataFrame:
+    """The Kneser-Ney differences of all beginnings in at least ``LEAST_TEXTS`` toxic texts, as (start, step, off).
 
-    Only beginnings that make up at least one in ``MAX_BEGINNINGS`` of what toxic
-    texts show are kept, which bounds their number at any corpus size.
+    ``step`` is what a beginning's last letter adds to the difference, and
+    ``off`` what is added when the word goes on in a way that toxic texts don't show.
     """
     counts = reliable_checkpoint(beginning_counts(words))
-    shown = counts.agg(F.sum("toxic")).first()[0] or 0
-    least = max(LEAST_TEXTS, -(-shown // MAX_BEGINNINGS))
     after = counts.where("n > 0").groupBy("parent").agg(
         F.sum(F.when(F.col("toxic") > 0, 1).otherwise(0)).alias("toxic_kinds"),
         F.sum(F.when(F.col("ordinary") > 0, 1).otherwise(0)).alias("ordinary_kinds"),
         F.sum("words").alias("words_after"))
     totals = counts.select(F.col("start").alias("parent"), F.col("toxic").alias("toxic_all"),
                            F.col("ordinary").alias("ordinary_all"))
-    kept = (counts.where((F.col("toxic") >= least) & (F.col("n") > 0)).join(totals, "parent").join(after, "parent"))
+    kept = (counts.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("n") > 0)).join(totals, "parent").join(after, "parent"))
 
     def chance(kind: str) -> Column:
         freed = F.when(F.col(f"{kind}_all") > 0, DISCOUNT * F.col(f"{kind}_kinds") / F.col(f"{kind}_all")).otherwise(1)
         own = F.when(F.col(f"{kind}_all") > 0, F.greatest(F.col(kind) - DISCOUNT, F.lit(0)) / F.col(f"{kind}_all"))
         return F.coalesce(own, F.lit(0)) + freed * F.col("words") / F.col("words_after")
 
-    rows = kept.select("start", "parent", (F.log(chance("toxic")) - F.log(chance("ordinary"))).alias("step")).collect()
-    off = counts.where(F.col("toxic") >= least).join(after.withColumnRenamed("parent", "start"), "start").select(
-        "start", F.log(DISCOUNT * F.col("toxic_kinds") / F.col("toxic")).alias("off")).collect()
-    leave = {r["start"]: r["off"] for r in off}
-    known = {"": (0.0, leave.get("", 0.0))}
-    for row in sorted(rows, key=lambda r: len(r["start"])):
-        known[row["start"]] = (known[row["parent"]][0] + row["step"], leave.get(row["start"], 0.0))
-    return known
+    steps = kept.select("start", "toxic", (F.log(chance("toxic")) - F.log(chance("ordinary"))).alias("step"))
+    kinds = after.select(F.col("parent").alias("start"), "toxic_kinds")
+    return steps.join(kinds, "start", "left").select("start", "step", F.when(
+        F.col("toxic_kinds") > 0, F.log(DISCOUNT * F.col("toxic_kinds") / F.col("toxic"))).otherwise(0.0).alias("off"))
+
+
+def telling_words(words: DataFrame, beginnings: DataFrame) -> dict[str, float]:
+    """Of the given different words those that toxic texts favour clearly, with their log-likelihood difference.
+
+    A beginning is known if a longer one is, so the steps of a word's known
+    beginnings add up to its difference.  A word without any is never telling.
+    """
+    whole = F.concat("word", F.lit(END))
+    parts = (words.select("word", F.length(whole).alias("length"), F.explode(F.sequence(F.lit(1), F.length(whole)))
+                          .alias("n")).withColumn("start", F.expr(f"left(concat(word, '{END}'), n)")))
+    value = F.sum("step") + F.when(F.max("n") < F.first("length"), F.max_by("off", "n")).otherwise(0.0)
+    found = parts.join(beginnings, "start").groupBy("word").agg(value.alias("value")).where(F.col("value") > TELLING)
+    return {r["word"]: r["value"] for r in found.toLocalIterator()}
 
 
 def fit_curve(bins: list[tuple[float, int, int]], ridge: float = 1e-3) -> tuple[float, float]:
@@ -162,7 +166,7 @@ def fit_curve(bins: list[tuple[float, int, int]], ridge: float = 1e-3) -> tuple[
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the documents that ``labels`` (doc_id, toxic 0 or 1) marks.
+    """Learn from the documents that ``labels`` (doc_id, toxic 0 or 1) marks, to score the texts of ``docs``.
 
     Rows with a NULL doc_id or label are ignored, and of labels that repeat a
     doc_id the higher one counts.  At most ``MAX_LABELLED`` labels are used, drawn
@@ -176,7 +180,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     for_curve = F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(CURVE_SHARE)) == 0
-    model = ToxicityModel(fit_beginnings(word_counts(labelled.where(~for_curve))))
+    model = ToxicityModel(telling_words(distinct_words(docs), fit_beginnings(word_counts(labelled.where(~for_curve)))))
     bins = (labelled.where(for_curve).select("toxic", F.round(differences(model)("text"), 4).alias("x"))
             .groupBy("x").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect())
     model.slope, model.shift = fit_curve([(r["x"], r["toxic"], r["n"] - r["toxic"]) for r in bins])

@@ -231,6 +231,14 @@ def test_toxicity_finds_rare_expressions_in_held_out_texts(spark, empty):
     assert toxicity.drop_toxic(empty, labels).collect() == []
 
 
+def test_rare_toxic_words_stay_known_in_large_corpora(spark):
+    # Made up for the test: counts as of a corpus with ten million texts of either class.
+    counts = spark.createDataFrame([("common", 10**7, 10**7), ("usual", 10**7, 10**7), ("grumpf", 10, 0)],
+                                   "word string, toxic long, ordinary long")
+    words = spark.createDataFrame([("common",), ("grumpf",), ("other",)], "word string")
+    assert set(toxicity.telling_words(words, toxicity.fit_beginnings(counts))) == {"grumpf"}
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
          "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
          "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
