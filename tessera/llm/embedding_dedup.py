@@ -80,15 +80,17 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame
     kept): how many other vectors a vector is linked with, the smallest vec_id of its
     group, and whether it is that one.  Vectors that are NULL, zero or hold a
     NULL or non-finite component link with nothing.  A shorter vector counts as
-    padded with zeros.  Other columns are ignored; an empty table gives an
+    padded with zeros.  A NULL vec_id is never a group's smallest, unless the group
+    has no other; then all its rows are kept.  Other columns are ignored; an empty table gives an
     empty result.
     """
     rows = rows.select(F.col("vec_id").cast("long"), "embedding")
     usable = finite(rows, "embedding").where(F.exists("embedding", lambda x: x != 0))
-    kinds = reliable_checkpoint(usable.groupBy("embedding").agg(F.min("vec_id").alias("first"),
-                                                                F.count("*").alias("copies")))
+    # Vectors are linked under a number of their own, as vec_id may be NULL.
+    kinds = reliable_checkpoint(usable.groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+                                .withColumn("node", F.monotonically_increasing_id()))
     axes = principal_axes(kinds, "embedding")
-    packed = pack_blocks(kinds, "first", "embedding", block_count(kinds), weight="copies")
+    packed = pack_blocks(kinds, "node", "embedding", block_count(kinds), weight="copies")
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         sides = []
@@ -109,14 +111,14 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame
         x, y = spanning_links(len(ids), i, j)
         to[x] = ids[y]
         some = (links > 0) | (to != ids)
-        return pd.DataFrame({"first": ids[some], "links": links[some], "to": to[some]})
-
-    found = reliable_checkpoint(paired_with_itself(packed).applyInPandas(compare, "first long, links long, to long"))
-    groups = connected_components(found.select("first", "to"))
-    counted = found.groupBy("first").agg(F.sum("links").alias("links"))
-    firsts = groups.groupBy("component").agg(F.min("node").alias("component_id"))
-    groups = groups.join(firsts, "component").select(F.col("node").alias("first"), "component_id")
-    labelled = (kinds.join(counted, "first", "left").join(groups, "first", "left").select(
+        return pd.DataFrame({"node": ids[some], "links": links[some], "to": to[some]})
+
+    found = reliable_checkpoint(paired_with_itself(packed).applyInPandas(compare, "node long, links long, to long"))
+    groups = connected_components(found.select("node", "to"))
+    counted = found.groupBy("node").agg(F.sum("links").alias("links"))
+    firsts = groups.join(kinds.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("component_id"))
+    groups = groups.join(firsts, "component").select("node", "component_id")
+    labelled = (kinds.join(counted, "node", "left").join(groups, "node", "left").select(
         F.col("embedding").alias("kind"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "first").alias("component_id")))
     linked = usable.join(labelled, F.col("embedding") == F.col("kind")).select("vec_id", "n_links", "component_id")

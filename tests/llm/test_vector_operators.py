@@ -76,3 +76,12 @@ def test_stored_vectors_with_non_finite_components_take_no_part(spark, vectors,
     good = {i for i, v in enumerate(vectors) if v is not None and all(x is not None and math.isfinite(x) for x in v)}
     assert {r["query_id"] for r in rows} == {i for i in good if i % 100 == 0}
     assert {r["vec_id"] for r in rows} <= good
+
+
+def test_vectors_without_an_id_stay_in_their_own_groups(spark):
+    rows = [(None, [1.0, 0.0, 0.0]), (None, [1.0, 0.01, 0.0]), (None, [0.0, 1.0, 0.0]), (5, [0.0, 1.0, 0.01]),
+            (7, [0.0, 0.0, 1.0]), (None, [0.0, 0.01, 1.0]), (8, [0.01, 0.0, 1.0])]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted((r[0] or 0, r[1], r[2] or 0, r[3]) for r in found.collect()) == [
+        (0, 1, 0, True), (0, 1, 0, True), (0, 1, 5, False), (0, 2, 7, False), (5, 1, 5, True), (7, 2, 7, True),
+        (8, 2, 7, False)]
