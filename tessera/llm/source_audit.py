@@ -23,12 +23,15 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.byte_words import sliced
 from tessera.session import reliable_checkpoint
 from tessera.sources.tables import read_table
 
 #: Shares are counted in billionths; each kept term is seen this often more than counted.
 BILLION, PRIOR = 1_000_000_000, 5
 MAX_INT = 2**31 - 1
+#: Bytes of text that a task handles at once.
+BATCH_BYTES = 4_000_000
 
 
 def with_named_terms(docs: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def with_named_terms(docs: DataFrame) -> DataFrame:
     table = bytes(c if c >= 128 or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 2, BATCH_BYTES):
             out = []
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(2).cast(pa.binary()).to_pylist()):
                 prefix = lang.encode().hex().encode() + b":"
