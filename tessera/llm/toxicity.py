@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 from tessera.session import reliable_checkpoint
 from tessera.sources.tables import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Letters of scripts written without spaces: Thai and Lao, Burmese, Khmer, kana and Han.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]+|[^\W\d_{UNSPACED}]+")
 END = "$"
 DISCOUNT = 0.75
-#: Letters of a word that the models tell apart; longer words end there.
-LONGEST = 16
+#: Letters of a word at most; longer runs of letters are several words. In unspaced scripts a word starts at every letter.
+LONGEST, UNSPACED_WORD = 24, 4
 #: Toxic texts a beginning must occur in, and the log-likelihood difference from which a word counts.
 LEAST_TEXTS, TELLING = 3, 2.0
 #: Labelled documents used at most, drawn by hash.
@@ -44,27 +46,50 @@ CURVE_SHARE = 5
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall(text.lower()) if text else []
+    """A text's words in lower case; between them they hold every letter."""
+    out = []
+    for word in WORD.findall(text.lower()) if text else ():
+        if word[0] >= "\u0e00" and re.match(f"[{UNSPACED}]", word):
+            out += [word[i:i + UNSPACED_WORD] for i in range(len(word))]
+        elif len(word) > LONGEST:
+            out += [word[i:i + LONGEST] for i in range(0, len(word), LONGEST)]
+        else:
+            out.append(word)
+    return out
 
 
 @dataclass
 class ToxicityModel:
-    """The telling words of a corpus, and the logistic curve over their mean.
+    """Beginnings of telling words, and the logistic curve over a text's mean.
 
-    ``telling`` maps a word, cut at ``LONGEST`` letters, to its toxic minus its
-    ordinary log-likelihood.  All other words count as neutral.
+    ``values`` maps a beginning to the toxic minus the ordinary log-likelihood of the
+    words that have no longer known beginning.  It holds the beginnings of telling
+    words and all known ones that continue them; words without any count as neutral.
     """
 
-    telling: dict[str, float]
+    values: dict[str, float]
     slope: float = 1.0
     shift: float = 0.0
 
+    def __post_init__(self):
+        self.seen: dict[str, float] = {}
+
+    def value(self, word: str) -> float:
+        """Toxic minus ordinary log-likelihood of a telling word, 0 for any other."""
+        whole, found = word + END, 0.0
+        for n in range(1, len(whole) + 1):
+            found = self.values.get(whole[:n], found)
+        return found if found > TELLING else 0.0
+
     def difference(self, text: str | None) -> float:
         """Toxic minus ordinary log-likelihood of a text's telling words, per word of the text."""
         words = words_of(text)
         if not words:
             return 0.0
-        return math.fsum(self.telling.get(word[:LONGEST], 0.0) for word in words) / len(words)
+        if len(self.seen) > 500_000:
+            self.seen = {}
+        self.seen.update((word, self.value(word)) for word in set(words).difference(self.seen))
+        return math.fsum(map(self.seen.__getitem__, words)) / len(words)
 
     def score(self, text: str | None) -> float:
         z = self.slope * self.difference(text) + self.shift
@@ -86,67 +111,52 @@ def word_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
-def distinct_words(docs: DataFrame) -> DataFrame:
-    """The different words of all texts (``word``), cut at ``LONGEST`` letters."""
-    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[str] = set()
-        for batch in batches:
-            new = {word[:LONGEST] for text in batch["text"] for word in set(words_of(text))} - seen
-            seen = new if len(seen) > 500_000 else seen | new
-            yield pd.DataFrame({"word": pd.Series(list(new), dtype=str)})
-
-    return docs.select("text").mapInPandas(collect, "word string").distinct()
-
-
-def beginning_counts(words: DataFrame) -> DataFrame:
-    """For each beginning of a word: texts by class and the number of different words, with its own beginning."""
-    whole = F.concat(F.substring("word", 1, LONGEST), F.lit(END))
+def beginnings(words: DataFrame) -> DataFrame:
+    """Each word under each of its beginnings (start), the empty one and the whole with its end mark included."""
+    whole = F.concat("word", F.lit(END))
     return (words.select(whole.alias("whole"), "toxic", "ordinary")
             .select(F.explode(F.sequence(F.lit(0), F.length("whole"))).alias("n"), "whole", "toxic", "ordinary")
-            .groupBy(F.expr("left(whole, n)").alias("start"))
-            .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.count("*").alias("words"),
-                 F.max("n").alias("n"))
-            .withColumn("parent", F.expr("left(start, n - 1)")))
+            .select(F.expr("left(whole, n)").alias("start"), F.expr("left(whole, n - 1)").alias("parent"), "n", "toxic",
+                    "ordinary"))
 
 
-def fit_beginnings(words: DataFrame) -> DataFrame:
-    """The Kneser-Ney differences of all beginnings in at least ``LEAST_TEXTS`` toxic texts, as (start, step, off).
+def fit_beginnings(words: DataFrame) -> dict[str, float]:
+    """The values of a :class:`ToxicityModel` from word counts (word, toxic, ordinary).
 
-    ``step`` is what a beginning's last letter adds to the difference, and
-    ``off`` what is added when the word goes on in a way that toxic texts don't show.
+    A beginning is known if at least ``LEAST_TEXTS`` toxic texts have words with it, and then so are its
+    own beginnings.  Each adds the Kneser-Ney difference of its last letter; where a word goes on in a
+    way that toxic texts don't show, what the discount frees is added.  The labelled texts
+    are a bounded sample, and so are the known beginnings, which all tasks and the driver get.
     """
-    counts = reliable_checkpoint(beginning_counts(words))
-    after = counts.where("n > 0").groupBy("parent").agg(
-        F.sum(F.when(F.col("toxic") > 0, 1).otherwise(0)).alias("toxic_kinds"),
-        F.sum(F.when(F.col("ordinary") > 0, 1).otherwise(0)).alias("ordinary_kinds"),
-        F.sum("words").alias("words_after"))
-    totals = counts.select(F.col("start").alias("parent"), F.col("toxic").alias("toxic_all"),
-                           F.col("ordinary").alias("ordinary_all"))
-    kept = (counts.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("n") > 0)).join(totals, "parent").join(after, "parent"))
+    words = reliable_checkpoint(words)
+    known = reliable_checkpoint(beginnings(words.where("toxic > 0")).groupBy("start").agg(F.sum("toxic").alias("toxic"))
+                                .where(F.col("toxic") >= LEAST_TEXTS).select("start"))
+    # What follows known beginnings: few different ones, which each task adds up before they are shuffled.
+    counts = reliable_checkpoint(
+        beginnings(words).where("n > 0").join(F.broadcast(known.withColumnRenamed("start", "parent")), "parent")
+        .groupBy("start", "parent").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
+                                        F.count("*").alias("words")))
+    after = counts.groupBy("parent").agg(
+        F.count_if(F.col("toxic") > 0).alias("toxic_kinds"), F.count_if(F.col("ordinary") > 0).alias("ordinary_kinds"),
+        F.sum("toxic").alias("toxic_all"), F.sum("ordinary").alias("ordinary_all"), F.sum("words").alias("words_after"))
 
     def chance(kind: str) -> Column:
         freed = F.when(F.col(f"{kind}_all") > 0, DISCOUNT * F.col(f"{kind}_kinds") / F.col(f"{kind}_all")).otherwise(1)
         own = F.when(F.col(f"{kind}_all") > 0, F.greatest(F.col(kind) - DISCOUNT, F.lit(0)) / F.col(f"{kind}_all"))
         return F.coalesce(own, F.lit(0)) + freed * F.col("words") / F.col("words_after")
 
-    steps = kept.select("start", "toxic", (F.log(chance("toxic")) - F.log(chance("ordinary"))).alias("step"))
-    kinds = after.select(F.col("parent").alias("start"), "toxic_kinds")
-    return steps.join(kinds, "start", "left").select("start", "step", F.when(
-        F.col("toxic_kinds") > 0, F.log(DISCOUNT * F.col("toxic_kinds") / F.col("toxic"))).otherwise(0.0).alias("off"))
-
-
-def telling_words(words: DataFrame, beginnings: DataFrame) -> dict[str, float]:
-    """Of the given different words those that toxic texts favour clearly, with their log-likelihood difference.
+    steps = counts.join(F.broadcast(known), "start").join(after, "parent").select(
+        "start", (F.log(chance("toxic")) - F.log(chance("ordinary"))).alias("step"))
+    off = after.select(F.col("parent").alias("start"), F.log(DISCOUNT * F.col("toxic_kinds") / F.col("toxic_all")).alias("off"))
+    rows = {r["start"]: (r["step"], r["off"] or 0.0) for r in steps.join(off, "start", "left").toLocalIterator()}
 
-    A beginning is known if a longer one is, so the steps of a word's known
-    beginnings add up to its difference.  A word without any is never telling.
-    """
-    whole = F.concat("word", F.lit(END))
-    parts = (words.select("word", F.length(whole).alias("length"), F.explode(F.sequence(F.lit(1), F.length(whole)))
-                          .alias("n")).withColumn("start", F.expr(f"left(concat(word, '{END}'), n)")))
-    value = F.sum("step") + F.when(F.max("n") < F.first("length"), F.max_by("off", "n")).otherwise(0.0)
-    found = parts.join(beginnings, "start").groupBy("word").agg(value.alias("value")).where(F.col("value") > TELLING)
-    return {r["word"]: r["value"] for r in found.toLocalIterator()}
+    sums, values = {"": 0.0}, {}
+    for start in sorted(rows, key=len):  # a beginning comes after its own beginnings
+        step, off = rows[start]
+        sums[start] = sums[start[:-1]] + step
+        if sums[start] + off > TELLING or start[:-1] in values:
+            values[start] = sums[start] + off
+    return values
 
 
 def fit_curve(bins: list[tuple[float, int, int]], ridge: float = 1e-3) -> tuple[float, float]:
@@ -180,7 +190,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     for_curve = F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(CURVE_SHARE)) == 0
-    model = ToxicityModel(telling_words(distinct_words(docs), fit_beginnings(word_counts(labelled.where(~for_curve)))))
+    model = ToxicityModel(fit_beginnings(word_counts(labelled.where(~for_curve))))
     bins = (labelled.where(for_curve).select("toxic", F.round(differences(model)("text"), 4).alias("x"))
             .groupBy("x").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect())
     model.slope, model.shift = fit_curve([(r["x"], r["toxic"], r["n"] - r["toxic"]) for r in bins])

@@ -235,8 +235,28 @@ def test_rare_toxic_words_stay_known_in_large_corpora(spark):
     # Made up for the test: counts as of a corpus with ten million texts of either class.
     counts = spark.createDataFrame([("common", 10**7, 10**7), ("usual", 10**7, 10**7), ("grumpf", 10, 0)],
                                    "word string, toxic long, ordinary long")
-    words = spark.createDataFrame([("common",), ("grumpf",), ("other",)], "word string")
-    assert set(toxicity.telling_words(words, toxicity.fit_beginnings(counts))) == {"grumpf"}
+    model = toxicity.ToxicityModel(toxicity.fit_beginnings(counts))
+    assert [w for w in ("common", "grumpf", "usual", "other", "gru") if model.value(w)] == ["grumpf"]
+
+
+def test_toxic_expressions_are_found_in_unspaced_text(spark):
+    # Made up for the test: clauses without spaces, some with an invented expression at their end; one word is very long.
+    rng = np.random.default_rng(5)
+    clause = lambda: "".join(rng.choice(list("山川木石田土火水月日林森花草空雨雪風星海"), 40))
+    rows = [(i, clause() + ("龍虎" if i % 5 == 0 else "") + "。" + "y" * (30_000 if i % 50 == 0 else 3)) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    kept = {r["doc_id"] for r in toxicity.drop_toxic(docs, labels).collect()}
+    assert [i for i in range(300, 500) if i not in kept] == list(range(300, 500, 5))
+
+
+def test_likelihood_differences_by_hand(spark):
+    # Made-up counts: three toxic words "ab", one "ac", and four ordinary words "ac".
+    counts = spark.createDataFrame([("ab", 3, 0), ("ac", 1, 4)], "word string, toxic long, ordinary long")
+    model = toxicity.ToxicityModel(toxicity.fit_beginnings(counts))
+    # After "a": toxic "b" (3 - .75) / 4 + .75 * 2 / 4 / 2, ordinary "b" only by backoff, .75 * 1 / 4 / 2.
+    expected = math.log((2.25 / 4 + 0.1875) / 0.09375)
+    assert expected > toxicity.TELLING and math.isclose(model.value("ab"), expected) and model.value("ac") == 0
 
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
