@@ -31,6 +31,8 @@ SENTENCE_CUT, WORD_CUT = 8, 64
 WORD_STRIDE = 256
 #: Windows whose cuts are chosen together.
 WINDOWS_AT_ONCE = 128
+#: Documents encoded together.
+DOCS_AT_ONCE = 500
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -69,8 +71,7 @@ class Packer:
         self.tokens = 0
         self.pieces: list[tuple] = []
 
-    def add(self, doc_id: int | None, text: str | None) -> None:
-        ids = self.encoder.encode(text)
+    def add(self, doc_id: int | None, ids: bytes) -> None:
         self.docs.append((doc_id, 0, ids))
         self.tokens += len(ids) // 4
         if self.tokens >= self.window * WINDOWS_AT_ONCE:
@@ -142,8 +143,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, window: i
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                packer.add(doc_id.as_py(), text.as_py())
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                piece = batch.slice(at, DOCS_AT_ONCE)
+                for doc_id, ids in zip(piece.column(0).to_pylist(), packer.encoder.encode_all(piece.column(1).to_pylist())):
+                    packer.add(doc_id, ids)
                 if len(packer.pieces) >= 5000:
                     yield pieces()
         packer.finish()

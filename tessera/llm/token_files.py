@@ -52,12 +52,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 piece = batch.slice(at, DOCS_AT_ONCE)
-                ids = [encoder.encode(text.as_py()) for text in piece.column(1)]
+                ids = encoder.encode_all(piece.column(1).to_pylist())
                 lengths = np.array([len(x) // 4 for x in ids])
                 ends = np.cumsum(lengths)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                columns = [piece.column(0), np.full(len(ids), part), before + ends - lengths, lengths, lists]
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
+                                                 pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                columns = [piece.column(0), np.full(len(lengths), part), before + ends - lengths, lengths, lists]
                 yield pa.RecordBatch.from_arrays(
                     [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types)], names=names)
                 before += int(ends[-1])

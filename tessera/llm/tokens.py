@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from itertools import chain
 
 import numpy as np
 
 #: Letters, then ASCII punctuation without apostrophes: such a word is split only between the two.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+MARKS = string.punctuation.replace("'", "")
 WORD_END = "</w>"
 _encoders: dict[int, TokenEncoder] = {}
 
@@ -58,32 +61,42 @@ class TokenEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text (NULL counts as empty) and the end id, as bytes."""
-        if not text:
-            return self.end
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """``encode`` for many texts, whose new words are learned together."""
         if not self.drops_space:
-            return self._whole(text) + self.end
-        words = text.replace("\n", " ").split(" ")
+            return [(self._whole(text) if text else b"") + self.end for text in texts]
+        split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
         if len(self.by_word) > self.recent_words:
             self.by_word, self.older = {"": b""}, self.by_word
-        missing = set(words).difference(self.by_word)
-        if missing:
-            new = missing.difference(self.older)
-            self.by_word.update((word, self.older[word]) for word in missing - new)
+        missing = set(chain.from_iterable(split)).difference(self.by_word)
+        new = missing.difference(self.older)
+        self.by_word.update((word, self.older[word]) for word in missing - new)
+        if new:
             self._learn(new)
-        return b"".join(map(self.by_word.__getitem__, words)) + self.end
+        return [b"".join(map(self.by_word.__getitem__, words)) + self.end for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words: plain ones as one text, cut again where a word's last token stands."""
-        plain = {w: found.groups() for w in words if self.lower_is_enough and (found := PLAIN_WORD.fullmatch(w))}
-        parts = list({part for found in plain.values() for part in (found[0].lower(), found[1]) if part})
+        """Encode new words: plain ones as one text, cut again where a word's last token stands.
+
+        A plain word is its letters in lower case and the marks after them; either may be known as a word.
+        """
+        plain = []
+        for word in words if self.lower_is_enough else ():
+            letters = word.rstrip(MARKS)
+            if letters.isascii() and letters.isalpha() or PLAIN_WORD.fullmatch(word):
+                plain.append((word, letters.lower(), word[len(letters):]))
+        by_part = {part: self.by_word.get(part) or self.older.get(part) for _, *both in plain for part in both}
+        by_part[""] = b""
+        parts = [part for part, ids in by_part.items() if ids is None]
         ids = self._ids(self.merges, parts)
         ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
         if len(ends) == len(parts):
             data, cuts = ids.tobytes(), [0, *ends.tolist()]
-            by_part = {part: data[a:b] for part, a, b in zip(parts, cuts, cuts[1:])}
-            by_part[""] = b""
-            self.by_word.update((w, by_part[a.lower()] + by_part[b]) for w, (a, b) in plain.items())
-            words = words - plain.keys()
+            by_part.update((part, data[a:b]) for part, a, b in zip(parts, cuts, cuts[1:]))
+            self.by_word.update((w, by_part[a] + by_part[b]) for w, a, b in plain)
+            words = words.difference(w for w, _, _ in plain)
         other = list(words)
         for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.by_word[word] = np.array(found.ids, dtype="<u4").tobytes()
