@@ -3,7 +3,7 @@
 Every document has a fixed hash.  A source's share is the documents whose hash
 lies below a threshold.  To find it, words are summed by source and hash
 bucket, and only the bucket in which the budget runs out is divided further.
-The last bucket, of at most 1,000 documents, is filled as closely as
+The last bucket, of at most 128 documents, is filled as closely as
 its documents allow.  Documents are never sorted, and reruns agree.
 """
 
@@ -17,7 +17,7 @@ from tessera.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 HASH_BITS, LEVEL_BITS = 60, 5
-LAST_BUCKET = 1000
+LAST_BUCKET = 128
 
 
 def source_targets(sizes: list[int], weights: list[float], max_repeats: int) -> list[float]:

@@ -1,11 +1,11 @@
 """Personal data: pattern spans, and terms that give a protected entity away.
 
 Addresses, numbers and the like are found by pattern; each is a protected
-entity.  A term near an entity may reveal it even after the entity is gone, such
-as a name that always stands next to one phone number.  How much it reveals is
+entity.  A term may reveal an entity even after the entity is gone, such as a
+name whose documents all hold one phone number.  How much it reveals is
 estimated from the corpus: the pointwise mutual information of term and entity,
-as a share of the entity's own information.  It is 1 for a term that occurs
-nowhere without the entity.  Terms above a disclosure threshold are spans too.
+as a share of the entity's own information.  It is 1 for a term that occurs in no
+document without the entity.  Terms above a disclosure threshold are spans too.
 
 Everything is DataFrame expressions.  A text is split at its matches; positions
 are the running sums of the lengths.
@@ -30,10 +30,12 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
+#: What every match of a kind holds; texts without it need no search.
+MARKS = {"email": "@", "phone": "+"}
 TERM = r"\p{L}{3,}"
-#: Characters on either side of an entity in which terms count as near it.
+#: Characters on either side of an entity that tell its surroundings apart.
 REACH = 60
-#: A term is a span when it stands near an entity in so many different surroundings and discloses so much of it.
+#: A term is a span when it shares documents with an entity in so many different surroundings and discloses so much of it.
 SURROUNDINGS, DISCLOSURE = 3, 0.9
 
 
@@ -63,33 +65,18 @@ def _holds(kind: str, match: Column) -> Column:
 def _with_parts(rows: DataFrame, kind: str) -> DataFrame:
     """Add the matches of a kind's pattern (``match``) and the stretches around them (``gap``, one more)."""
     text, pattern = F.coalesce("text", F.lit("")), PATTERNS[kind]
-    return rows.withColumns({"match": F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                             "gap": F.split(text, pattern, -1)})
-
-
-def _terms(near: Column, start: Column) -> Column:
-    """The terms of a short stretch that begins at ``start``, as (term, start, end)."""
-    parts = F.arrays_zip(F.regexp_extract_all(near, F.lit(TERM), F.lit(0)).alias("term"),
-                         F.split(near, TERM, -1).alias("gap"))
-    none = F.array().cast("array<struct<term:string,start:int,end:int>>")
-    first = F.struct(start.cast("int").alias("at"), none.alias("terms"))
-
-    def step(a: Column, x: Column) -> Column:
-        begin = a["at"] + F.length(x["gap"])
-        end = begin + F.coalesce(F.length(x["term"]), F.lit(0))
-        term = F.struct(F.lower(x["term"]).alias("term"), begin.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(x["term"].isNull(), a["terms"]).otherwise(
-            F.concat(a["terms"], F.array(term))).alias("terms"))
-
-    return F.aggregate(parts, first, step)["terms"]
+    match, gap = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    if kind in MARKS:
+        there = F.contains(text, F.lit(MARKS[kind]))
+        match, gap = F.when(there, match).otherwise(F.array().cast("array<string>")), F.when(there, gap).otherwise(F.array(text))
+    return rows.withColumns({"match": match, "gap": gap})
 
 
 def find_entities(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All rows under a row number, and the protected entities in them.
 
     The rows are (row, doc_id, text_hash).  The entities are (row, kind, start,
-    end, entity, before, after): where each stands, what it is, and the text
-    around it, without words that the cut at ``REACH`` characters breaks.
+    end, entity, around): where each stands, what it is, and a hash of its surroundings.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
                        F.xxhash64("text").alias("text_hash"), F.array().cast(
@@ -109,43 +96,65 @@ def find_entities(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
               .withColumn("end", F.sum(F.col("gap") + F.length("match")).over(upto))
               .withColumn("start", F.col("end") - F.length("match")))
     holds = reduce(lambda a, kind: a.when(F.col("kind") == kind, _holds(kind, F.col("match"))), PATTERNS, F)
-    entities = placed.where(holds).select(
-        "row", "kind", "start", "end", F.concat_ws(":", "kind", F.lower("match")).alias("entity"),
-        F.when(F.length("before") < REACH, F.col("before")).otherwise(F.regexp_replace("before", r"^\p{L}+", ""))
-        .alias("before"),
-        F.when(F.length("after") < REACH, F.col("after")).otherwise(F.regexp_replace("after", r"\p{L}+$", ""))
-        .alias("after"))
+    entities = placed.where(holds).select("row", "kind", "start", "end", F.concat_ws(":", "kind", F.lower("match")).alias("entity"),
+                                          F.xxhash64("before", "after").alias("around"))
     return rows.select("row", "doc_id", "text_hash"), reliable_checkpoint(entities)
 
 
-def find_revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
-    """Terms near an entity that disclose it, as (row, kind, start, end, term).
+def find_revealing_terms(docs: DataFrame, rows: DataFrame, entities: DataFrame) -> DataFrame:
+    """Terms that disclose an entity of the document they stand in, as (text_hash, term), each once.
 
-    Disclosure is ln(N n(e,t) / n(e) n(t)) / ln(N / n(e)), with n(t) and N
-    counted over the words of all documents.  A term must also stand near the
-    entity in ``SURROUNDINGS`` different surroundings, so that copies of one text
-    don't make its words revealing.
+    Disclosure is ln(N n(e,t) / n(e) n(t)) / ln(N / n(e)), where N counts the documents
+    and n those with an entity, a term or both.  They must also share documents in which
+    the entity has ``SURROUNDINGS`` different surroundings, so that copies of one text don't make its words
+    revealing.  Hence only entities with so many surroundings matter; and as n(e,t) is n(e) at most, only
+    terms with ln n(t) up to (1 - d) ln N + d ln n(e), for a disclosure of d.
     """
-    near = (entities.withColumn("x", F.explode(F.concat(
-        _terms(F.col("before"), F.col("start") - F.length("before")), _terms(F.col("after"), F.col("end")))))
-        .select("row", "entity", F.xxhash64("before", "after").alias("around"), "x.*"))
-    pairs = (near.groupBy("entity", "term", "around").agg(F.count("*").alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("n_pair"), F.count("*").alias("surroundings"))
-             .where(F.col("surroundings") >= SURROUNDINGS))
-    words = (docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-             .groupBy("term").agg(F.count("*").alias("n_term")))
-    words = reliable_checkpoint(words.join(pairs.select(F.col("term").alias("known")).distinct(),
-                                           F.col("term") == F.col("known"), "left")
-                                .groupBy("known").agg(F.sum("n_term").alias("n_term")))
-    total = words.agg(F.coalesce(F.sum("n_term"), F.lit(1))).first()[0]
-    of_entity = entities.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    disclosed = (F.log(total * F.least("n_pair", "n_term") / (F.col("n_entity") * F.col("n_term")))
-                 / F.log(total / F.col("n_entity")))
-    telling = (pairs.join(words.where("known IS NOT NULL").withColumnRenamed("known", "term"), "term")
-               .join(of_entity, "entity").where((F.col("n_entity") < total) & (disclosed >= DISCLOSURE))
-               .select("entity", "term"))
-    return near.join(telling, ["entity", "term"]).select(
-        "row", F.lit("term").alias("kind"), "start", "end", "term").distinct()
+    seen = reliable_checkpoint(entities.join(rows, "row").groupBy("entity", "text_hash").agg(
+        F.count_distinct("row").alias("n"), F.collect_set("around").alias("around")))
+    counted = reliable_checkpoint(seen.select("entity", "n", F.explode("around").alias("around")).groupBy("entity").agg(
+        F.count_distinct("around").alias("surroundings")).where(F.col("surroundings") >= SURROUNDINGS)
+        .join(seen.groupBy("entity").agg(F.sum("n").alias("n_entity")), "entity").drop("surroundings"))
+    if counted.isEmpty():
+        return rows.select("text_hash", F.lit("").alias("term")).limit(0)
+    total, most = rows.count(), counted.agg(F.max("n_entity")).first()[0]
+    seen = reliable_checkpoint(seen.join(counted, "entity"))
+    rare = lambda n_entity: F.log("n_term") <= (1 - DISCLOSURE) * F.log(F.lit(total)) + DISCLOSURE * F.log(n_entity) + 1e-9
+
+    # A mail address's own parts are no terms beside it.
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.regexp_replace("text", PATTERNS["email"], " ")), F.lit(TERM), F.lit(0)))
+    terms = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(words).alias("term"))
+    frequency = terms.groupBy("term").agg(F.count("*").alias("n_term")).where(rare(F.lit(most)))
+    texts = seen.select("text_hash").distinct()
+    beside = reliable_checkpoint(terms.join(texts, "text_hash", "left_semi").distinct().join(frequency, "term"))
+    pairs = beside.join(seen, "text_hash").where(rare(F.col("n_entity")))
+    both = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.sum("n").alias("n_both"))
+    disclosed = (F.log(total * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log(total / F.col("n_entity")))
+    likely = both.where((F.col("n_entity") < total) & (disclosed >= DISCLOSURE - 1e-9)).select("entity", "term")
+    telling = (pairs.join(likely, ["entity", "term"]).select("entity", "term", F.explode("around").alias("around"))
+               .groupBy("entity", "term").agg(F.count_distinct("around").alias("surroundings"))
+               .where(F.col("surroundings") >= SURROUNDINGS).select("entity", "term"))
+    return reliable_checkpoint(pairs.join(telling, ["entity", "term"]).select("text_hash", "term").distinct())
+
+
+def _any_of(terms: Column) -> Column:
+    """A pattern for any of the terms as a whole word, in any case."""
+    return F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(terms), "|"), F.lit(r")(?!\p{L})"))
+
+
+def _places(docs: DataFrame, rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of the revealing terms outside mail addresses, as (row, kind, start, end)."""
+    pattern = F.concat(F.lit(PATTERNS["email"] + "|"), _any_of(F.collect_set("term")))
+    texts = (docs.select("text", F.xxhash64("text").alias("text_hash"))
+             .join(terms.groupBy("text_hash").agg(pattern.alias("pattern")), "text_hash").dropDuplicates(["text_hash"]))
+    each = F.arrays_zip(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("match"),
+                        F.split("text", F.col("pattern"), -1).alias("gap"))
+    upto = Window.partitionBy("text_hash").orderBy("n")
+    found = (texts.select("text_hash", F.posexplode(each).alias("n", "x")).where("x.match is not null")
+             .withColumn("end", F.sum(F.length("x.gap") + F.length("x.match")).over(upto))
+             .where(~F.contains("x.match", F.lit("@"))))
+    return found.join(rows, "text_hash").select("row", F.lit("term").alias("kind"),
+                                                (F.col("end") - F.length("x.match")).alias("start"), "end")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -156,7 +165,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     none.  Repeated rows are kept; other columns of ``docs`` are ignored.
     """
     rows, entities = find_entities(docs)
-    terms = find_revealing_terms(docs, entities).select("row", "kind", "start", "end")
+    terms = _places(docs, rows, find_revealing_terms(docs, rows, entities))
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).cast("int")
     spans = (entities.select("row", "kind", "start", "end").unionByName(terms)
              .select("row", F.struct("start", rank.alias("rank"), "end", "kind").alias("span"))
@@ -170,28 +179,26 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with personal data replaced by its kind, such as [EMAIL], and revealing terms by [TERM].
 
     All columns stay; n_chars, where there is one, counts the new text.  A term
-    that reveals an entity of a document goes wherever it stands in it.
+    that reveals an entity of a document goes wherever it stands in it.  NULL and empty texts stay as they are.
     """
-    rows, entities = find_entities(docs)
-    terms = (find_revealing_terms(docs, entities).join(rows, "row")
-             .groupBy("doc_id", "text_hash").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_terms"))
-             .withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"}))
-    out = docs.join(terms, F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-                    & (F.xxhash64("text") == F.col("_text_hash")), "left").select(*docs.columns, "_terms")
+    terms = find_revealing_terms(docs, *find_entities(docs)).groupBy("text_hash").agg(
+        _any_of(F.collect_set("term")).alias("pattern"))
+    out = (docs.select(F.struct(*docs.columns).alias("doc"), "text", F.xxhash64("text").alias("text_hash"))
+           .join(terms, "text_hash", "left").select("doc", "text", "pattern"))
     for kind in ("email", "ip", "phone", "card"):
-        parts = out.withColumns({"_match": F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0)),
-                                 "_gap": F.split("text", PATTERNS[kind], -1)})
-        clean = F.array_join(F.transform(F.arrays_zip("_gap", "_match"), lambda x: F.concat(
-            x["_gap"], F.when(x["_match"].isNull(), "").when(_holds(kind, x["_match"]), f"[{kind.upper()}]")
-            .otherwise(x["_match"]))), "")
-        out = parts.withColumn("text", F.when(F.size("_match") > 0, clean).otherwise(F.col("text"))).select(
-            *docs.columns, "_terms")
+        parts = F.arrays_zip(F.split("text", PATTERNS[kind], -1).alias("gap"),
+                             F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0)).alias("match"))
+        clean = F.array_join(F.transform(parts, lambda x: F.concat(
+            x["gap"], F.when(x["match"].isNull(), "").when(_holds(kind, x["match"]), f"[{kind.upper()}]")
+            .otherwise(x["match"]))), "")
+        out = out.withColumn("text", F.when(F.contains("text", F.lit(MARKS[kind])) if kind in MARKS else F.lit(True), clean)
+                             .otherwise(F.col("text")))
     # Terms go last: an address that holds one is found whole.  The marks put in for entities stay as they are.
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?!(?<=\[)(?-i:EMAIL|PHONE|CARD)\])(?:"), F.col("_terms"),
-                       F.lit(r")(?!\p{L})"))
-    out = out.withColumn("text", F.when(F.col("_terms").isNull(), F.col("text")).otherwise(
-        F.regexp_replace("text", pattern, F.lit("[TERM]")))).select(*docs.columns)
-    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
+    spared = F.concat(F.lit(r"(?!(?<=\[)(?:EMAIL|PHONE|CARD)\])"), "pattern")
+    out = out.withColumn("text", F.when(F.col("pattern").isNull(), F.col("text")).otherwise(
+        F.regexp_replace("text", spared, F.lit("[TERM]"))))
+    new = {"text": F.col("text")} | ({"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {})
+    return out.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tessera.llm import (licenses, mixing, packing, personal_data, sharding, simhash, token_files, tokens,
                          toxicity)
@@ -209,6 +210,24 @@ def test_allotment_covers_the_distance():
     assert (cost, units) == (14, [1, 2, 0])
 
 
+def test_mix_takes_documents_by_hash(spark):
+    # Made-up sources of several thousand documents, whose lengths differ widely.
+    rng = np.random.default_rng(4)
+    lengths = np.minimum(rng.pareto(1.5, 9000) * 20 + 1, 3000).astype(int)
+    docs = spark.createDataFrame([(i, "w " * int(n), f"s{i % 3}") for i, n in enumerate(lengths)], "doc_id long, text string, source string")
+    h = F.shiftrightunsigned(F.xxhash64("doc_id"), 4).alias("h")
+    rows = mixing.mix_sources(docs).join(docs.select("doc_id", "source", h), "doc_id").toPandas()
+    for source, part in rows.sort_values("h").groupby("source"):
+        target, copies = part["target"].iloc[0], part["copies"].to_numpy()
+        assert abs((part["size"] * copies).sum() - target) < 0.002 * target
+        assert set(copies) in ({0, 1}, {1, 2}, {1})
+        more = copies > copies.min()
+        first = int(more.sum())
+        assert more[:max(first - 128, 0)].all() and not more[first + 128:].any()  # a threshold, but for a few neighbours
+        if 500 < first < 2500:
+            assert 0.8 < part["size"][more].mean() / part["size"][~more].mean() < 1.25
+
+
 def test_toxicity_finds_rare_expressions_in_held_out_texts(spark, empty):
     # Made up for the test: toxic texts use invented words that begin alike.
     rng = np.random.default_rng(3)
@@ -309,6 +328,29 @@ def test_terms_that_reveal_an_entity_go_too(spark):
     assert clean[0] == "one [TERM] one calls [PHONE] eight today" and clean[20] == rows[20]
 
 
+def test_terms_far_from_an_entity_reveal_it_too(spark):
+    # Made up for the test: nobody has this name or number.
+    filler = "one two three four five six seven eight nine ten".split()
+    rows = [f"Zebulon {a} " + f"{a} {b} " * 600 + f"{b} call +49 30 1234567 {a}, ZEBULON" for a, b in zip(filler, filler[3:])]
+    rows += [f"the {w} waits and {v} may call" for w in filler for v in filler]
+    docs = spark.createDataFrame([(i, t, -1, "kept") for i, t in enumerate(rows)], "doc_id long, text string, gap int, match string")
+    spans = {r["doc_id"]: [rows[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]]
+             for r in personal_data.find_personal_data(docs).collect()}
+    assert spans[0] == ["Zebulon", "+49 30 1234567", "ZEBULON"] and spans[30] == []
+    clean = {r["doc_id"]: r for r in personal_data.remove_personal_data(docs).collect()}
+    assert clean[0]["text"] == rows[0].replace("Zebulon", "[TERM]").replace("ZEBULON", "[TERM]").replace("+49 30 1234567", "[PHONE]")
+    assert clean[30]["text"] == rows[30] and {(r["gap"], r["match"]) for r in clean.values()} == {(-1, "kept")}
+
+
+def test_disclosure_by_hand(spark):
+    # Of 100 documents 10 hold the made-up number. "zebu" is in these and 1 other, "yak" in these and 3 others:
+    # ln(100 * 10 / (10 * 11)) / ln 10 = 0.959 and ln(100 * 10 / (10 * 13)) / ln 10 = 0.886.
+    rows = [f"word{'abcdefghij'[i]} zebu yak +49 30 1234567" for i in range(10)] + ["zebu", "yak", "yak", "yak"] + ["none"] * 86
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = personal_data.find_revealing_terms(docs, *personal_data.find_entities(docs)).collect()
+    assert {r["term"] for r in found} == {"zebu"} and len(found) == 10
+
+
 def test_addresses_that_hold_a_revealing_term_go_whole(spark):
     # Made up for the test: the company, its address and its number don't exist.
     filler = "one two three four five six seven eight nine ten".split()
