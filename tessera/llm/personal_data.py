@@ -37,6 +37,8 @@ TERM = r"\p{L}{3,}"
 REACH = 60
 #: A term is a span when it shares documents with an entity in so many different surroundings and discloses so much of it.
 SURROUNDINGS, DISCLOSURE = 3, 0.9
+#: Numbers of texts that are sent to all tasks at most (8 bytes each); more are joined by shuffling.
+MOST_SENT = 1_000_000
 
 
 def _digits(match: Column) -> Column:
@@ -123,10 +125,13 @@ def find_revealing_terms(docs: DataFrame, rows: DataFrame, entities: DataFrame)
 
     # A mail address's own parts are no terms beside it.
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.regexp_replace("text", PATTERNS["email"], " ")), F.lit(TERM), F.lit(0)))
-    terms = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(words).alias("term"))
-    frequency = terms.groupBy("term").agg(F.count("*").alias("n_term")).where(rare(F.lit(most)))
-    texts = seen.select("text_hash").distinct()
-    beside = reliable_checkpoint(terms.join(texts, "text_hash", "left_semi").distinct().join(frequency, "term"))
+    frequency = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")).where(rare(F.lit(most)))
+    texts = reliable_checkpoint(seen.select("text_hash").distinct())
+    if texts.count() <= MOST_SENT:
+        texts = F.broadcast(texts)
+    beside = (docs.select("text", F.xxhash64("text").alias("text_hash")).join(texts, "text_hash", "left_semi")
+              .select("text_hash", F.explode(words).alias("term")).distinct())
+    beside = reliable_checkpoint(beside.join(frequency, "term"))
     pairs = beside.join(seen, "text_hash").where(rare(F.col("n_entity")))
     both = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.sum("n").alias("n_both"))
     disclosed = (F.log(total * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log(total / F.col("n_entity")))
