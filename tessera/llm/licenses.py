@@ -122,11 +122,16 @@ def longest_rising(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def slack(length: int) -> int:
+    """Words that may be put into a template of ``length`` words on either side of where its alignment starts."""
+    return max(INSERTED, length // 4)
+
+
 def align_around(text: list[str], template: list[str], at: int, place: int) -> list[tuple[int, int]]:
     """Pairs as from ``align``, with text[at] on template[place]; each side is aligned from there outwards."""
-    slack = max(INSERTED, len(template) // 4)
-    before = align(text[max(0, at - place - slack):at][::-1], template[:place][::-1])
-    after = align(text[at + 1:at + len(template) - place + slack], template[place + 1:])
+    further = slack(len(template))
+    before = align(text[max(0, at - place - further):at][::-1], template[:place][::-1])
+    after = align(text[at + 1:at + len(template) - place + further], template[place + 1:])
     return [*((at - 1 - i, place - 1 - j) for i, j in reversed(before)), (at, place),
             *((at + 1 + i, place + 1 + j) for i, j in after)]
 
@@ -148,7 +153,8 @@ class LicenseScanner:
         self.coverage = coverage
         self.templates = []
         self.by_word: dict[str, list[tuple[int, int]]] = {}
-        self.by_block: list[tuple[int, frozenset[str], dict[tuple[str, ...], int]]] = []
+        self.whole: list[tuple[int, Counter[str]]] = []
+        self.by_block: dict[tuple[str, ...], list[tuple[int, int]]] = {}
         for number, (name, text, *telling) in enumerate(templates):
             words = WORD.findall(text.lower())
             needed = " ".join(telling).lower().split()
@@ -157,8 +163,9 @@ class LicenseScanner:
             if needed:
                 self.by_word.setdefault(needed[0], []).append((number, words.index(needed[0])))
             else:
-                blocks = {tuple(words[i:i + BLOCK]): i for i in range(0, len(words), BLOCK)}
-                self.by_block.append((number, frozenset(words), blocks))
+                self.whole.append((number, Counter(words)))
+                for i in range(0, len(words), BLOCK):
+                    self.by_block.setdefault(tuple(words[i:i + BLOCK]), []).append((number, i))
 
     def places(self, words: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """Where to align: (template, position in it, position in the text, the same word or block before and after)."""
@@ -174,14 +181,34 @@ class LicenseScanner:
         for open_ones, ats in at_word.values():
             for (number, place), (before, at, after) in product(open_ones, zip([-1, *ats], ats, [*ats[1:], len(words)])):
                 yield number, place, at, before, after
-        for number, vocabulary, blocks in self.by_block:
-            length = len(self.templates[number][1])
-            missed = length * (1 - self.coverage) + 1e-9
-            if len(words) < length - missed or len(vocabulary - known) > missed:
-                continue
-            for at, block in enumerate(zip(*(words[i:] for i in range(BLOCK)))):
-                if block in blocks:
-                    yield number, blocks[block], at, -1, len(words)
+        yield from self.regions(words, known)
+
+    def regions(self, words: list[str], known: set[str]) -> Iterator[tuple[int, int, int, int, int]]:
+        """One place for each template without telling words and each region where it may stand.
+
+        Shared blocks whose template would begin at about the same word make a region; the
+        beginning that most of them agree on is aligned.  A region that doesn't hold enough of the
+        template's words, whatever their order, is left out.
+        """
+        possible = {}
+        for number, vocabulary in self.whole:
+            missed = vocabulary.total() * (1 - self.coverage) + 1e-9
+            if len(words) >= vocabulary.total() - missed and len(vocabulary.keys() - known) <= missed:
+                possible[number] = vocabulary
+        if not possible:
+            return
+        begins: dict[tuple[int, int], dict[int, list[int]]] = {}
+        for at, block in enumerate(zip(*(words[i:] for i in range(BLOCK)))):
+            for number, place in self.by_block.get(block, ()):
+                if number in possible:
+                    region = number, (at - place) // slack(len(self.templates[number][1]))
+                    begins.setdefault(region, {}).setdefault(at - place, []).append(at)
+        for (number, _), ats in begins.items():
+            begin = max(ats, key=lambda b: (len(ats[b]), -b))
+            at, length = ats[begin][len(ats[begin]) // 2], len(self.templates[number][1])
+            here = Counter(words[max(0, begin - slack(length)):max(0, begin + length + slack(length))])
+            if (here & possible[number]).total() >= self.coverage * length - 1e-9:
+                yield number, at - begin, at, -1, len(words)
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(license, coverage, start, end) of each notice, in characters, by start; the fullest of those that overlap."""
@@ -194,9 +221,12 @@ class LicenseScanner:
             if (number, at, place) in seen:
                 continue
             name, template, needed, barred = self.templates[number]
+            further = slack(len(template))
             # Repeated notices stand between each other's telling words; one notice may also name its word twice.
             for low, high in dict.fromkeys([(before + 1, after), (0, len(words))]):
-                low, high = max(low, at - 2 * len(template) - INSERTED), min(high, at + 2 * len(template) + INSERTED)
+                low, high = max(low, at - place - further), min(high, at + len(template) - place + further)
+                if not needed.issubset(words[low:high]):
+                    continue
                 pairs = align_around(words[low:high], template, at - low, place)
                 seen.update((number, low + i, j) for i, j in pairs)
                 first, last = low + pairs[0][0], low + pairs[-1][0]

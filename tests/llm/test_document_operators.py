@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -400,5 +401,39 @@ def test_similar_licenses_are_told_apart():
         assert [n[0] for n in scan(text)] == names, text[:200]
 
 
+def test_long_license_texts_are_aligned_a_few_times_a_copy(monkeypatch):
+    texts = licenses.license_texts()
+    scanner = licenses.LicenseScanner(licenses.TEMPLATES + texts, 0.8)
+    gpl = next(text for name, text, _ in texts if name == "GPL-3.0-only")
+    aligned = []
+    one_alignment = licenses.align_around
+    monkeypatch.setattr(licenses, "align_around",
+                        lambda text, template, *at: aligned.append(len(template)) or one_alignment(text, template, *at))
+    words = gpl.split()
+    # Made up for the test: a copy with further words and one that lacks a passage.
+    changed = " ".join(words[:900] + ["indeed"] * 40 + words[900:2000] + words[2300:])
+    found = scanner.scan("\n".join([gpl, changed, gpl, *[gpl] * 5]))
+    assert [(name, share == 1) for name, share, _, _ in found] == [("GPL-3.0-only", n != 1) for n in range(8)]
+    assert 8 <= sum(length > 5000 for length in aligned) <= 5 * 8
+
+
+def test_alignment_finds_nearly_as_much_as_the_longest_common_subsequence():
+    rng = random.Random(3)
+    template = [f"w{rng.randrange(150)}" for _ in range(200)]
+    for _ in range(20):
+        text = [word for word in template if rng.random() > 0.1]
+        for _ in range(15):
+            text.insert(rng.randrange(len(text)), f"w{rng.randrange(150)}")
+        longest = [0] * (len(template) + 1)
+        for word in text:
+            before = longest[:]
+            for j, other in enumerate(template, 1):
+                longest[j] = before[j - 1] + 1 if word == other else max(before[j], longest[j - 1])
+        pairs = licenses.align(text, template)
+        assert all(text[i] == template[j] for i, j in pairs)
+        assert all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:]))
+        assert 0.9 * longest[-1] <= len(pairs) <= longest[-1]
+
+
 def test_patience_keeps_order():
     assert licenses.align("x a b c y".split(), "a c b".split()) in ([(1, 0), (2, 2)], [(1, 0), (3, 1)])
