@@ -46,6 +46,9 @@ def test_links_and_groups_match_all_pairs(spark, vectors, monkeypatch):
 
 def test_top_k_is_exact(spark, vectors, monkeypatch):
     monkeypatch.setattr(vector_blocks.block_count, "__defaults__", (40,))
+    monkeypatch.setattr(topk_search, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(topk_search, "QUERY_ROWS", 8)
+    monkeypatch.setattr(topk_search, "SHARD_BLOCKS", 3)
     whole = [None if v is None else [None if x is None else x if not math.isfinite(x) else float(math.floor(64 * x))
                                      for x in v] for v in vectors]
     rows = table(spark, whole).withColumnRenamed("embedding", "vector")
@@ -59,6 +62,31 @@ def test_top_k_is_exact(spark, vectors, monkeypatch):
     few = topk_search.top_k_neighbours(rows.where("vec_id < 3"), rows.where("vec_id < 3"), 5).collect()
     assert len(few) == 6
     assert topk_search.top_k_neighbours(rows.limit(0), rows.limit(0)).collect() == []
+    odd = spark.createDataFrame([(1, [0.0, 0.0], 0), (2, [], 0), (None, [3.0], 0), (4, [0.0], 0)],
+                                "vec_id long, vector array<double>, shard int")
+    assert sorted(tuple(r) for r in topk_search.top_k_neighbours(odd, odd, 1).collect()) == [
+        (1, 1, 2, 0), (2, 1, 1, 0), (4, 1, 1, 0)]
+
+
+def test_blocks_that_cannot_matter_are_not_scanned(monkeypatch):
+    rng = np.random.default_rng(8)
+    centres = np.round(rng.normal(size=(10, 24)) * 400)
+    vectors = np.repeat(centres, 60, axis=0) + rng.integers(-20, 21, size=(600, 24))
+    vectors[5] = vectors[7]
+    blocks = [topk_search.IndexBlock.of(np.arange(at, at + 60), vectors[at:at + 60]) for at in range(0, 600, 60)]
+    assert all((block.vectors() == vectors[block.ids]).all() for block in blocks)
+    scanned = []
+    members = topk_search.possible_members
+    monkeypatch.setattr(topk_search, "possible_members",
+                        lambda block, queries, *rest: scanned.append(len(queries)) or members(block, queries, *rest))
+    asked = np.arange(0, 600, 7)
+    found = list(zip(*topk_search.search_shard(vectors[asked], asked, blocks, 6)))
+    expected = []
+    for n, query in enumerate(asked):
+        best = sorted((-int(vectors[query] @ vectors[i]), i) for i in range(600) if i != query)[:6]
+        expected += [(n, i, -score) for score, i in best]
+    assert found == expected
+    assert sum(scanned) < 0.5 * len(asked) * len(blocks)
 
 
 def test_components_of_chains_stars_and_loops(spark):
