@@ -3,8 +3,9 @@
 Each round maps every linked node to the neighbour (or itself) that comes first
 in that round's random order and rewrites the links between those
 representatives.  A constant share of the nodes goes in every round, whatever
-the graph's shape, and each step is a join or an aggregate with map-side
-combining, so neither long chains nor stars with a hot centre pile up in a task.
+the graph's shape.  Aggregates combine before the shuffle, and joins leave the rows
+of very frequent nodes where they are, so neither long chains nor stars with a hot
+centre pile up in a task.
 """
 
 from __future__ import annotations
@@ -16,6 +17,27 @@ from pyspark.sql import functions as F
 from tessera.session import reliable_checkpoint
 
 
+#: A key is popular when more than one in so many rows has it; there can't be more popular keys than this.
+POPULAR = 1000
+
+
+def join_with_popular(rows: DataFrame, table: DataFrame, popular: DataFrame, key: str, how: str) -> DataFrame:
+    """``rows`` with their row of ``table``, where ``popular`` is the table's part for popular keys."""
+    return (rows.join(F.broadcast(popular), key)
+            .unionByName(rows.join(F.broadcast(popular.select(key)), key, "left_anti").join(table, key, how)))
+
+
+def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``rows`` with their row of ``table``, which holds each key once; any share of the rows may have one key.
+
+    Rows of popular keys meet their bounded part of the table by broadcast, without a shuffle.
+    ``rows`` is read several times.  ``how`` is "inner" or "left".
+    """
+    total = rows.count()
+    keys = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") * POPULAR > total).select(key)
+    return join_with_popular(rows, table, reliable_checkpoint(keys.join(table, key, how)), key, how)
+
+
 def spanning_links(n: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """At most n - 1 links that connect what the links a-b between n nodes connect.
 
@@ -46,22 +68,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.toDF("a", "b").where("a <> b").distinct()
     links = reliable_checkpoint(links)
     rounds = []
-    while not links.isEmpty():
+    while total := links.count():
         number = len(rounds)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         order = lambda c: F.struct(F.xxhash64(F.lit(number), c).alias("h"), F.col(c).alias("node"))
-        nearest = both.groupBy("a").agg(F.min(order("b")).alias("b"))
+        nearest = both.groupBy("a").agg(F.min(order("b")).alias("b"), F.count("*").alias("ends"))
         step = reliable_checkpoint(nearest.select(
-            F.col("a").alias("node"), F.least(order("a"), F.col("b"))["node"].alias("to")))
+            F.col("a").alias("node"), F.least(order("a"), F.col("b"))["node"].alias("to"), "ends"))
+        popular = step.where(F.col("ends") * POPULAR > 2 * total).select("node", "to")
+        step = step.select("node", "to")
         rounds.append(step)
+        for end in ("a", "b"):
+            names = end, f"{end}_to"
+            links = join_with_popular(links, step.toDF(*names), popular.toDF(*names), end, "inner")
         links = reliable_checkpoint(
-            links.join(step.toDF("a", "a_to"), "a").join(step.toDF("b", "b_to"), "b")
-            .where("a_to <> b_to")
+            links.where("a_to <> b_to")
             .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct())
     if not rounds:
         return links.toDF("node", "component")
     found = rounds.pop().toDF("node", "component")
     while rounds:
-        found = (rounds.pop().join(found.withColumnRenamed("node", "to"), "to", "left")
-                 .select("node", F.coalesce("component", "to").alias("component")))
+        found = reliable_checkpoint(join_skewed(rounds.pop(), found.withColumnRenamed("node", "to"), "to", "left")
+                                    .select("node", F.coalesce("component", "to").alias("component")))
     return found

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, spanning_links
+from tessera.llm.components import connected_components, join_skewed, spanning_links
 from tessera.llm.vector_blocks import as_matrix, block_count, finite, pack_blocks, paired_with_itself
 from tessera.session import reliable_checkpoint
 from tessera.sources.tables import read_table
@@ -117,11 +117,11 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame
     groups = connected_components(found.select("node", "to"))
     counted = found.groupBy("node").agg(F.sum("links").alias("links"))
     firsts = groups.join(kinds.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = groups.join(firsts, "component").select("node", "component_id")
+    groups = join_skewed(groups, firsts, "component").select("node", "component_id")
     labelled = (kinds.join(counted, "node", "left").join(groups, "node", "left").select(
-        F.col("embedding").alias("kind"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "first").alias("component_id")))
-    linked = usable.join(labelled, F.col("embedding") == F.col("kind")).select("vec_id", "n_links", "component_id")
+    linked = join_skewed(usable, reliable_checkpoint(labelled), "embedding").select("vec_id", "n_links", "component_id")
     good = F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.coalesce(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
     alone = rows.where(~good).select("vec_id", F.lit(0).cast("long").alias("n_links"),

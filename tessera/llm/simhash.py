@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, spanning_links
+from tessera.llm.components import connected_components, join_skewed, spanning_links
 from tessera.session import reliable_checkpoint
 from tessera.sources.tables import read_table
 
@@ -185,10 +185,10 @@ def group_fingerprints(rows: DataFrame, distance: int = 2) -> DataFrame:
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     prints = reliable_checkpoint(rows.groupBy("fingerprint").agg(F.min(order).alias("first")))
     groups = connected_components(near_links(prints.select("fingerprint"), distance))
-    labelled = (prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-                .withColumn("component", F.coalesce("component", "fingerprint")))
+    labelled = reliable_checkpoint(prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                                   .withColumn("component", F.coalesce("component", "fingerprint")))
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    return labelled.select("fingerprint", "component").join(firsts, "component").select("fingerprint", "first")
+    return join_skewed(labelled.select("fingerprint", "component"), firsts, "component").select("fingerprint", "first")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
@@ -200,7 +200,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     other columns of ``docs`` are ignored; an empty table gives an empty result.
     """
     rows = reliable_checkpoint(with_fingerprints(docs, shingle))
-    return rows.join(group_fingerprints(rows, distance), "fingerprint").select(
+    return join_skewed(rows, reliable_checkpoint(group_fingerprints(rows, distance)), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"))
 
@@ -209,14 +209,15 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2)
     """The documents without near duplicates: of each group the row with the smallest doc_id stays.
 
     Documents are told apart by doc_id and text, so a group stays represented
-    when its doc_ids are NULL or occur in other groups too.
+    when its doc_ids are NULL or occur in other groups too.  NULL and empty texts are one
+    group; an empty table gives an empty result, and all columns stay as they are.
     """
     groups = group_fingerprints(reliable_checkpoint(with_fingerprints(docs, shingle)), distance)
     kept = groups.select(F.col("first.doc_id").alias("_kept"), F.col("first.text_hash").alias("_kept_text")).distinct()
-    return (docs.withColumn("_text_hash", F.xxhash64("text"))
-            .join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("_text_hash") == F.col("_kept_text")),
+    return (docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+            .join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("text_hash") == F.col("_kept_text")),
                   "left_semi")
-            .dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
+            .dropDuplicates(["doc_id", "text_hash"]).select("row.*"))
 
 
 def simhash_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tessera.llm import embedding_dedup, topk_search, vector_blocks
-from tessera.llm.components import connected_components
+from tessera.llm.components import connected_components, join_skewed
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +98,20 @@ def test_components_of_chains_stars_and_loops(spark):
     assert sorted(map(sorted, groups.values())) == [list(range(201)), list(range(1000, 1300))]
 
 
+def test_rows_of_popular_keys_are_not_shuffled(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 3 = 0, 7, id) AS key", "id").union(
+        spark.sql("SELECT CAST(NULL AS LONG), -1L"))
+    table = spark.range(10_000).selectExpr("id AS key", "id * 2 AS value")
+    for how in ("inner", "left"):
+        joined = join_skewed(rows, table, "key", how)
+        assert sorted(map(str, joined.collect())) == sorted(map(str, rows.join(table, "key", how).collect()))
+    plain = rows.where("key <> 7 OR key IS NULL").count()
+    most = joined.where("key = 7").count()
+    assert most > 6000 and plain + most == 20_001
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
+
+
 def test_stored_vectors_with_non_finite_components_take_no_part(spark, vectors, tmp_path):
     table(spark, vectors, "float").write.parquet(str(tmp_path / "embeddings.parquet"))
     rows = topk_search.nearest_vectors_job(spark, str(tmp_path)).collect()
