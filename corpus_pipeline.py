@@ -4,6 +4,10 @@ Stages run in order; each reads what the one before it wrote.  The first
 filters toxic documents, then near duplicates go, personal data is removed,
 sources are mixed to their target weights, and the rest is packed into token
 sequences.
+
+NULL texts count as empty and NULL ids as ids of their own; documents with either take part in
+every stage.  Other columns are kept as they are up to the last stage, whatever
+their names.  Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -37,10 +41,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, up to three times."""
-    copies = (mix_sources(docs).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.max("copies").alias("_copies"))
-              .where("_copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
+    return (docs.select(F.struct("*").alias("row"), "doc_id")
+            .join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
