@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import reliable_checkpoint
 
 BLOCK_ROWS = 2048
+#: Bytes of vectors that a task comparing blocks holds of each side, about.
+SIDE_BYTES = 128 << 20
 
 
 def finite(rows: DataFrame, vector: str) -> DataFrame:
@@ -22,12 +28,11 @@ def block_count(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> int:
     return max(1, -(-rows.count() // block_rows))
 
 
-def pack_blocks(rows: DataFrame, key: str, vector: str, blocks: int, weight: str | None = None) -> DataFrame:
-    """Pack (key, vector) rows into ``blocks`` rows of (block, n, width, bits, ids, weights, data).
+def pack_blocks(rows: DataFrame, key: str, vector: str, blocks: int) -> DataFrame:
+    """Pack (key, vector) rows into ``blocks`` rows of (block, n, width, bits, ids, data).
 
     ``data`` holds the vectors row by row as 32- or 64-bit floats, as the column has them,
-    each padded with zeros to the block's widest.  ``weight`` names a column of whole numbers
-    to pack along; without it weights are 1.
+    each padded with zeros to the block's widest.
     """
     kind = np.float32 if rows.schema[vector].dataType.elementType.typeName() == "float" else np.float64
 
@@ -39,14 +44,40 @@ def pack_blocks(rows: DataFrame, key: str, vector: str, blocks: int, weight: str
             data[i, :len(values)] = values
         return pd.DataFrame({"block": part["block"].iloc[:1], "n": [len(part)], "width": [width],
                              "bits": [data.itemsize * 8], "ids": [part["id"].to_numpy("int64").tobytes()],
-                             "weights": [part["weight"].to_numpy("int64").tobytes()],
                              "data": [data.tobytes()]})
 
     dealt = rows.select(F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"), F.col(key).alias("id"),
-                        F.col(vector).alias("vector"),
-                        (F.col(weight) if weight else F.lit(1)).cast("long").alias("weight"))
+                        F.col(vector).alias("vector"))
     return reliable_checkpoint(dealt.groupBy("block").applyInPandas(
-        pack, "block int, n int, width int, bits int, ids binary, weights binary, data binary"))
+        pack, "block int, n int, width int, bits int, ids binary, data binary"))
+
+
+def pack_where_they_lie(rows: DataFrame, key: str, vector: str, member: str) -> DataFrame:
+    """Pack rows into blocks as ``pack_blocks`` does, but within their partitions: no vector is shuffled.
+
+    ``member`` names a struct column to keep; ``members`` holds it for each of the block's vectors.
+    """
+    block_rows = BLOCK_ROWS
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, block_rows):
+                part = batch.slice(at, block_rows)
+                n, vectors, ids = part.num_rows, part.column("vector"), part.column("id").to_numpy()
+                lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+                values = vectors.flatten().to_numpy(zero_copy_only=False)
+                data = np.zeros((n, lengths.max()), dtype=values.dtype)
+                data[np.arange(data.shape[1]) < lengths[:, None]] = values
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array(ids[:1]), "n": pa.array([n], pa.int32()),
+                    "width": pa.array([data.shape[1]], pa.int32()), "bits": pa.array([data.itemsize * 8], pa.int32()),
+                    "ids": pa.array([ids.tobytes()], pa.binary()), "data": pa.array([data.tobytes()], pa.binary()),
+                    "members": pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), part.column("member"))})
+
+    kind = rows.schema[member].dataType.simpleString()
+    return reliable_checkpoint(
+        rows.select(F.col(key).alias("id"), F.col(vector).alias("vector"), F.col(member).alias("member")).mapInArrow(
+            pack, f"block long, n int, width int, bits int, ids binary, data binary, members array<{kind}>"))
 
 
 def as_matrix(row, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,9 +97,20 @@ def paired_blocks(left: DataFrame, right: DataFrame):
             .unionByName(b.withColumnsRenamed({"block": "b", "other": "a"})).groupBy("a", "b"))
 
 
-def paired_with_itself(blocks: DataFrame):
-    """Group each two blocks once, and each block with itself (one row)."""
-    numbers = [r["block"] for r in blocks.select("block").collect()]
-    other = F.explode(F.array(*[F.lit(n) for n in numbers]).cast("array<int>"))
-    return (blocks.withColumn("other", other)
-            .withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")}).groupBy("a", "b"))
+def in_few_partitions(blocks: DataFrame) -> DataFrame:
+    """Stored blocks in about as many partitions as the square root of their number, or more if they are large.
+
+    Pairing such partitions gives about as many tasks as there are blocks.
+    """
+    n, size = blocks.agg(F.count("*"), F.coalesce(F.sum(F.length("data")), F.lit(0))).first()
+    return blocks.coalesce(1 + max(math.isqrt(n), size // SIDE_BYTES))
+
+
+def paired_with_itself(blocks: DataFrame) -> DataFrame:
+    """Each two blocks once, and each block with itself, as columns named a_... and b_...
+
+    Tasks read both sides from where ``blocks`` is stored.  Nothing is shuffled, so the
+    pairs take no disk however many there are.
+    """
+    a, b = (blocks.select([F.col(c).alias(f"{side}_{c}") for c in blocks.columns]) for side in "ab")
+    return a.join(b.hint("shuffle_replicate_nl"), F.col("a_block") <= F.col("b_block"))

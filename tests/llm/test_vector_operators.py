@@ -113,3 +113,34 @@ def test_vectors_without_an_id_stay_in_their_own_groups(spark):
     assert sorted((r[0] or 0, r[1], r[2] or 0, r[3]) for r in found.collect()) == [
         (0, 1, 0, True), (0, 1, 0, True), (0, 1, 5, False), (0, 2, 7, False), (5, 1, 5, True), (7, 2, 7, True),
         (8, 2, 7, False)]
+
+
+def shuffled_bytes(plan) -> int:
+    """Bytes that the exchanges of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    written = plan.metrics().get("shuffleBytesWritten")
+    own = written.get().value() if plan.nodeName() == "Exchange" and written.isDefined() else 0
+    return own + sum(shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_comparing_vectors_shuffles_them_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(vector_blocks.block_count, "__defaults__", (100,))
+    stored = []
+    for module in (vector_blocks, embedding_dedup):
+        monkeypatch.setattr(module, "reliable_checkpoint",
+                            lambda df, store=module.reliable_checkpoint: stored.append(df) or store(df))
+    data = np.random.default_rng(3).normal(size=(3000, 64))
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(data.tolist())], "vec_id long, embedding array<double>")
+    assert embedding_dedup.near_duplicate_vectors(rows).where("kept and n_links = 0").count() == len(data)
+    assert data.nbytes < sum(shuffled_bytes(df._jdf.queryExecution().executedPlan()) for df in stored) < 2 * data.nbytes
+
+
+def test_vectors_that_differ_in_the_sign_of_zero_are_copies(spark):
+    rows = spark.createDataFrame([(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (3, [1.0]), (4, [1.0, -0.0])],
+                                 "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, embedding_dedup.near_duplicate_vectors(rows).collect())) == [
+        (1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 1, 3, False)]
